@@ -103,7 +103,14 @@ def word_tokens(text: Column | str) -> Column:
 def ngrams(tokens: Column | str, n: int) -> Column:
     """Runs of ``n`` consecutive tokens joined by one space; empty below ``n`` tokens."""
     t = _col(tokens)
-    return F.when(F.size(t) >= n,
-                  F.transform(F.sequence(F.lit(1), F.size(t) - n + 1),
-                              lambda i: F.array_join(F.slice(t, i, n), " "))
-                  ).otherwise(F.array().cast("array<string>"))
+    if n == 1:
+        return t
+    # The i-th n-gram joins position i of n shifted copies of the list. The
+    # list is never referenced inside a lambda, so it is evaluated once per
+    # row rather than once per n-gram.
+    length = F.greatest(F.size(t) - (n - 1), F.lit(0))
+    grams = F.slice(t, 1, length)
+    for shift in range(1, n):
+        grams = F.zip_with(grams, F.slice(t, shift + 1, length),
+                           lambda left, right: F.concat(left, F.lit(" "), right))
+    return F.when(F.size(t) >= n, grams).otherwise(F.array().cast("array<string>"))

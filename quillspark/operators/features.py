@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillspark.functions.text import content_tokens, ngrams, whitespace_tokens, word_tokens
-from quillspark.operators.stats import top_k
+from quillspark.operators.stats import term_occurrences, top_k
 
 # The vectoriser's default vocabulary cap.
 DEFAULT_MAX_TERMS = 262_144
@@ -65,7 +65,7 @@ def fit_vocabulary(tokenized: DataFrame, max_terms: int | None = DEFAULT_MAX_TER
     ``term_idx`` is the 0-based rank; only the first ``max_terms`` are kept
     (all of them when ``max_terms`` is None).
     """
-    freqs = (tokenized.select(F.explode(tokens_col).alias("term"))
+    freqs = (term_occurrences(tokenized, (), tokens_col)
              .groupBy("term").agg(F.count(F.lit(1)).alias("frequency")))
     if max_terms is None:
         from pyspark.sql import Window
@@ -108,7 +108,7 @@ def count_vectors_long(tokenized: DataFrame, vocabulary: DataFrame,
     passage_id (as after de-duplication) the count aggregation reuses that
     partitioning and adds no shuffle.
     """
-    occ = tokenized.select("passage_id", *keep, F.explode("tokens").alias("term"))
+    occ = term_occurrences(tokenized, ("passage_id", *keep))
     known = occ.join(vocabulary_lookup(vocabulary, max_terms), "term", "inner")
     return (known.groupBy("passage_id", *keep, "term_idx", "term")
             .agg(F.count(F.lit(1)).alias("count")))

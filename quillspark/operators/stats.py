@@ -42,9 +42,17 @@ def with_word_tokens(prepared: DataFrame, text_col: str = "text") -> DataFrame:
     return prepared.withColumn("tokens", word_tokens(F.col(text_col)))
 
 
-def term_occurrences(tokenized: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Long form: one row per token occurrence, with the ``keep`` columns alongside."""
-    return tokenized.select(*keep, F.explode("tokens").alias("term"))
+def term_occurrences(tokenized: DataFrame, keep: tuple[str, ...] = (),
+                     tokens_col: str = "tokens") -> DataFrame:
+    """Long form: one row per token occurrence, with the ``keep`` columns alongside.
+
+    ``explode_outer`` plus a null filter is used rather than ``explode``: for
+    an inner explode the optimiser infers a non-empty filter on the token
+    expression and pushes it below the repartition into the scan, where it
+    would tokenise every passage a second time in a single task.
+    """
+    return (tokenized.select(*keep, F.explode_outer(tokens_col).alias("term"))
+            .where(F.col("term").isNotNull()))
 
 
 def term_frequencies(tokenized: DataFrame) -> DataFrame:

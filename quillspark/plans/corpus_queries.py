@@ -112,7 +112,7 @@ def passage_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def ngram_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total occurrences of every word pair and triple over all rows."""
     toks = _prepared(spark, data_dir).select(content_tokens(F.col("text")).alias("t"))
-    per_n = [toks.select(F.lit(n).alias("n"), F.explode(ngrams(F.col("t"), n)).alias("term"))
+    per_n = [stats.term_occurrences(toks.select(F.lit(n).alias("n"), ngrams(F.col("t"), n).alias("tokens")), ("n",))
              for n in NGRAM_ORDERS]
     occ = per_n[0]
     for p in per_n[1:]:
