@@ -120,3 +120,18 @@ def unit_length_long(counts: DataFrame) -> DataFrame:
     w = Window.partitionBy("passage_id")
     norm = F.sqrt(F.sum(F.col("count").cast("double") * F.col("count")).over(w))
     return counts.select("passage_id", "term_idx", (F.col("count") / norm).alias("weight"))
+
+
+def component_signs(loadings) -> list[float]:
+    """+1 or -1 per component (column) so that its largest-magnitude loading is positive.
+
+    On equal magnitudes the lowest term index decides. ``loadings`` is the
+    terms x components matrix as a NumPy array.
+    """
+    import numpy as np
+    signs = []
+    for j in range(loadings.shape[1]):
+        col = loadings[:, j]
+        i = int(np.argmax(np.abs(col)))  # first index of the largest magnitude
+        signs.append(-1.0 if col[i] < 0 else 1.0)
+    return signs

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillspark.functions.text import content_tokens, ngrams, whitespace_tokens, word_tokens
-from quillspark.operators import corpus, explain, features, stats
+from quillspark.operators import approx, corpus, explain, features, stats
 from quillspark.sources.tables import read_passages
 
 TOP_K_TERMS = 100
@@ -258,3 +258,20 @@ def most_variable_terms(spark: SparkSession, data_dir: str, k: int = TOP_K_TERMS
 
 def frequent_vs_variable_terms(spark: SparkSession, data_dir: str, k: int = TOP_K_TERMS) -> DataFrame:
     return explain.term_set_difference(top_terms(spark, data_dir, k), most_variable_terms(spark, data_dir, k))
+
+
+# -- bounded-memory estimates ---------------------------------------------
+
+def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct word terms per label and (null label) for the whole corpus."""
+    return approx.approx_vocabulary_size(_word_tokenized(spark, data_dir))
+
+
+def approx_top_terms(spark: SparkSession, data_dir: str, k: int = TOP_K_TERMS) -> DataFrame:
+    """Estimated k most frequent word terms from per-task frequent-item summaries."""
+    return approx.approx_top_terms(_word_tokenized(spark, data_dir), k)
+
+
+def approx_passage_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile passage length in word tokens per label."""
+    return approx.approx_length_quantiles(_word_tokenized(spark, data_dir))

@@ -243,3 +243,24 @@ FREQUENT_VS_VARIABLE_TERMS = f"""
 WITH f AS (SELECT term FROM ({TOP_TERMS})), v AS (SELECT term FROM ({MOST_VARIABLE_TERMS}))
 SELECT term, 'frequent_only' AS side FROM (SELECT term FROM f EXCEPT SELECT term FROM v)
 UNION ALL SELECT term, 'variable_only' FROM (SELECT term FROM v EXCEPT SELECT term FROM f)"""
+
+COMPONENT_SET = """
+SELECT passage_id, author, pc1, pc2, pc3, pc4, pc5, pc6, pc7, pc8, pc9, pc10
+FROM components WHERE ngram = 1"""
+
+COMPONENT_POINTS = """
+WITH c AS (SELECT passage_id, ngram, author, pc1, pc2 FROM components WHERE pc1 IS NOT NULL AND pc2 IS NOT NULL)
+SELECT 'ngram_' || ngram AS panel, passage_id, author, pc1, pc2 FROM c
+UNION ALL SELECT 'below_4', passage_id, author, pc1, pc2 FROM c WHERE ngram = 1 AND author < 4
+UNION ALL SELECT '11_13', passage_id, author, pc1, pc2 FROM c WHERE ngram = 1 AND author > 10 AND author < 14
+UNION ALL SELECT '21_23', passage_id, author, pc1, pc2 FROM c WHERE ngram = 1 AND author > 20 AND author < 24"""
+
+# The streaming jobs, once drained, hold exactly these tables.
+STREAM_PASSAGE_INGEST = """
+SELECT DISTINCT ON (passage_id) passage_id, book_id, chunk, author, text, captured_at, loaded_at FROM passages"""
+
+STREAM_LABEL_COUNTS_DAILY = f"""
+SELECT label, CAST(timezone('UTC', captured_at) AS DATE) AS day, count(*) AS n_rows
+FROM (SELECT {LABEL_EXPR} AS label, captured_at FROM passages) WHERE label IS NOT NULL GROUP BY 1, 2"""
+
+STREAM_TERM_FREQUENCIES = TERM_FREQUENCIES
