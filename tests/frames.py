@@ -49,3 +49,8 @@ def assert_same_rows(spark_pdf: pd.DataFrame, other_pdf: pd.DataFrame, digits: i
     assert len(a) == len(b), f"{len(a)} rows vs {len(b)}"
     diff = [(x, y) for x, y in zip(a, b) if x != y]
     assert not diff, diff[:5]
+
+
+def to_pandas(df) -> pd.DataFrame:
+    """Collect a (small) Spark result keeping exact integers (no float conversion of nullable longs)."""
+    return pd.DataFrame.from_records([tuple(r) for r in df.collect()], columns=df.columns)

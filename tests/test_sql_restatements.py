@@ -7,7 +7,7 @@ import pytest
 
 from quillspark.plans import corpus_queries as Q
 from quillspark.plans import duckdb_sql as S
-from tests.frames import assert_same_rows
+from tests.frames import assert_same_rows, to_pandas
 
 CASES = {
     "labelled_passages": (Q.labelled_passages, S.LABELLED_PASSAGES),
@@ -58,13 +58,13 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def test_query_matches_sql(spark, odd_dir, small_dir, name, which):
     data_dir = odd_dir if which == "odd" else small_dir
     fn, sql = CASES[name]
-    got = fn(spark, data_dir).toPandas()
+    got = to_pandas(fn(spark, data_dir))
     want = duck(data_dir).execute(sql).df()
     assert_same_rows(got, want)
 
 
 def test_sample_matches_sql_at_larger_fraction(spark, sf001_dir):
-    got = Q.passage_sample(spark, sf001_dir, fraction=0.3).toPandas()
+    got = to_pandas(Q.passage_sample(spark, sf001_dir, fraction=0.3))
     sql = S.PASSAGE_SAMPLE.replace("< 100", "< 300000")
     want = duck(sf001_dir).execute(sql).df()
     assert len(got) > 0
