@@ -156,13 +156,19 @@ def every_split(spark, per_split: DataFrame) -> DataFrame:
 def split_text_overlap(split_rows: DataFrame) -> DataFrame:
     """Test passages whose exact text also occurs among training rows.
 
-    Training texts are aggregated to (text, n_rows) first, so a text repeated
-    many times costs one row on the join's build side. Blank texts never match.
+    Texts are long, so they are not shuffled wholesale: a first pass matches
+    64-bit text fingerprints between the splits (shuffling only fingerprints
+    and ids); only rows whose fingerprint is shared are then compared on the
+    exact text and counted. Blank texts never match.
     """
-    lab = split_rows.where(F.col("label").isNotNull() & ~F.coalesce(
-        F.col("text").rlike(BLANK_TEXT), F.lit(True)))
-    train = (lab.where(F.col("split") == "train").groupBy("text")
-             .agg(F.count(F.lit(1)).alias("n_train_rows")))
-    test = (lab.where(F.col("split") == "test").select("passage_id", "text")
-            .dropDuplicates(["passage_id"]))
-    return test.join(train, "text", "inner").select("passage_id", "n_train_rows")
+    lab = (split_rows.where(F.col("label").isNotNull() & ~F.coalesce(F.col("text").rlike(BLANK_TEXT), F.lit(True)))
+           .withColumn("fp", F.xxhash64("text")))
+    train = lab.where(F.col("split") == "train")
+    test = lab.where(F.col("split") == "test")
+    shared = (test.select("fp").distinct()
+              .join(train.select("fp").distinct(), "fp", "inner"))
+    train_texts = (train.join(shared, "fp", "left_semi").groupBy("fp", "text")
+                   .agg(F.count(F.lit(1)).alias("n_train_rows")))
+    test_texts = (test.join(shared, "fp", "left_semi").select("passage_id", "fp", "text")
+                  .dropDuplicates(["passage_id"]))
+    return test_texts.join(train_texts, ["fp", "text"], "inner").select("passage_id", "n_train_rows")

@@ -27,7 +27,7 @@ from quillspark.operators import corpus, explain, features, models, stats, trees
 from quillspark.functions.text import split_of
 from quillspark.operators.features import FeatureConfig
 from quillspark.sources import reports
-from quillspark.sources.tables import read_components, read_passages
+from quillspark.sources.tables import read_components, read_passages, table_path
 
 ACCURACY_SCHEMA = "split string, n_rows bigint, n_correct bigint, accuracy double"
 SWEEP_SCHEMA = ("ngram int, k int, split string, n_rows bigint, n_correct bigint, "
@@ -54,6 +54,31 @@ RIDGE_C = 1.0
 SAMPLE_FRACTION = 0.0001
 
 
+# Fitted models of this process, keyed by job, session and the exact input files
+# (path, size, modification time): queries that explain or reuse the same fit
+# within a session share it instead of training again on unchanged data.
+_FITTED: dict[tuple, object] = {}
+
+
+def _input_signature(spark: SparkSession, path: str) -> tuple:
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    files = fs.listFiles(hpath, True)
+    out = []
+    while files.hasNext():
+        st = files.next()
+        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))
+
+
+def _reuse_fit(spark: SparkSession, job: str, data_dir: str, table: str, fit):
+    key = (job, spark.sparkContext.applicationId, _input_signature(spark, table_path(data_dir, table)))
+    if key not in _FITTED:
+        _FITTED[key] = fit()
+    return _FITTED[key]
+
+
 def labelled_rows(spark: SparkSession, data_dir: str, fraction: float | None = None) -> DataFrame:
     """(passage_id, text, label, split) for every labelled delivered row, repeats included."""
     passages = read_passages(spark, data_dir, ("passage_id", "author", "text"))
@@ -107,8 +132,8 @@ def classification_run(spark: SparkSession, rows: DataFrame, config: FeatureConf
 
 def fit_main_model(spark: SparkSession, data_dir: str) -> tuple[models.FittedModel, DataFrame]:
     """The main job's model: unregularised multinomial LR on unit-length counts."""
-    return classification_run(spark, labelled_rows(spark, data_dir), MAIN_CONFIG, models.logistic(),
-                              "lr_unit", "normalized_lr_run")
+    return _reuse_fit(spark, "normalized_lr_run", data_dir, "passages", lambda: classification_run(
+        spark, labelled_rows(spark, data_dir), MAIN_CONFIG, models.logistic(), "lr_unit", "normalized_lr_run"))
 
 
 def normalized_lr_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,10 +180,11 @@ def ngram_lr_run(spark: SparkSession, data_dir: str, orders: tuple[int, ...] = (
 
 def fit_explained_tree(spark: SparkSession, data_dir: str, max_depth: int = 30):
     """Depth-30 tree on raw counts with its node table; returns (model, accuracy, nodes)."""
-    model, acc = classification_run(spark, labelled_rows(spark, data_dir), COUNT_CONFIG,
-                                    models.tree(max_depth=max_depth), "tree", "tree_explain_run")
-    nodes = trees.tree_nodes(spark, model, reports.shared_dir(spark))
-    return model, acc, nodes
+    def fit():
+        model, acc = classification_run(spark, labelled_rows(spark, data_dir), COUNT_CONFIG,
+                                        models.tree(max_depth=max_depth), "tree", "tree_explain_run")
+        return model, acc, trees.tree_nodes(spark, model, reports.shared_dir(spark))
+    return _reuse_fit(spark, f"tree_explain_run/{max_depth}", data_dir, "passages", fit)
 
 
 def tree_explain_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,9 +277,13 @@ def fit_ridge(spark: SparkSession, rows: DataFrame, c: float = RIDGE_C,
 
 
 def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = corpus.labelled(corpus.prepare_corpus(corpus.spread(
-        read_passages(spark, data_dir, ("passage_id", "author", "text")))))
-    return models.coefficient_table(fit_ridge(spark, rows)).select("label", "term", "coefficient")
+    """Every label-term coefficient of the L2-penalised model fitted on all labelled rows."""
+    def fit():
+        rows = corpus.labelled(corpus.prepare_corpus(corpus.spread(
+            read_passages(spark, data_dir, ("passage_id", "author", "text")))))
+        return fit_ridge(spark, rows)
+    model = _reuse_fit(spark, "ridge", data_dir, "passages", fit)
+    return models.coefficient_table(model).select("label", "term", "coefficient")
 
 
 def ridge_extreme_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
