@@ -135,3 +135,10 @@ def component_signs(loadings) -> list[float]:
         i = int(np.argmax(np.abs(col)))  # first index of the largest magnitude
         signs.append(-1.0 if col[i] < 0 else 1.0)
     return signs
+
+
+def assemble_components(df: DataFrame, k: int, prefix: str = "pc", out: str = "features") -> DataFrame:
+    """Pack the first k component columns, in numeric order, into one vector column."""
+    from pyspark.ml.feature import VectorAssembler
+    cols = [f"{prefix}{i}" for i in range(1, k + 1)]
+    return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="skip").transform(df)

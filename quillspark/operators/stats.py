@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from quillspark.functions.text import word_tokens
 
+# From this k on, a top-k first drops rows below a power-of-two floor.
+LARGE_TOP_K = 10_000
+
 # Text that is empty or holds only white space (ASCII or Unicode separators).
 BLANK_TEXT = "^[\\s\\p{Z}]*\\z"
 
@@ -66,13 +69,28 @@ def top_k(frequencies: DataFrame, k: int, value: str = "frequency", key: str = "
     """The k rows with the largest ``value``, ties by ``key`` ascending, ranked 1..k.
 
     ``limit`` after ``orderBy`` plans as a bounded top-k (each task keeps k
-    rows), so the final single-partition ranking only ever sees k rows.
+    rows), so the final single-partition ranking only ever sees k rows. For
+    large k (a vocabulary cap) rows below a power-of-two floor are dropped
+    first: the floor is the largest power of two that at least k values
+    reach, found by a scalar subquery over the same aggregate (Spark reuses
+    its shuffle), so the final merge sees about k rows rather than every
+    partition's full share.
     """
-    top = frequencies.orderBy(F.desc(value), F.asc(key)).limit(k)
+    source = frequencies
+    if k >= LARGE_TOP_K:
+        source = frequencies.where(F.col(value) >= value_floor(frequencies, k, value))
+    top = source.orderBy(F.desc(value), F.asc(key)).limit(k)
     w = Window.orderBy(F.desc(value), F.asc(key))
     return top.withColumn(rank_col, F.row_number().over(w).cast("int"))
 
 
+def value_floor(frequencies: DataFrame, k: int, value: str = "frequency"):
+    """Scalar column: the largest power of two t with at least k rows having value >= t (0 if none)."""
+    reach = [F.when(F.sum((F.col(value) >= F.lit(2 ** i)).cast("bigint")) >= k, F.lit(2 ** i))
+             for i in range(62)]
+    return frequencies.agg(F.coalesce(F.greatest(*reach), F.lit(0)).alias("floor")).scalar()
+
+
 def top_terms(frequencies: DataFrame, k: int = 100) -> DataFrame:
     return top_k(frequencies, k).select("rank", "term", "frequency")
 

@@ -18,7 +18,7 @@ from dataclasses import replace
 
 from pyspark import StorageLevel
 
-from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
+from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -293,12 +293,12 @@ def ridge_extreme_terms(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 # -- components -------------------------------------------------------------
 
 def _component_lr(spark: SparkSession, df: DataFrame, k: int) -> list:
-    """LR on the first k component columns of (passage_id, author, pc1..); accuracy rows."""
-    cols = [f"pc{i}" for i in range(1, k + 1)]
-    data = df.dropna(subset=cols).withColumn("split", split_of(F.col("passage_id")))
-    data = VectorAssembler(inputCols=cols, outputCol="features").transform(data)
-    data = data.withColumnRenamed("author", "label")
-    return _fit_score_vectors(data)
+    """LR on the first k component columns of (passage_id, author, pc1..); accuracy rows.
+
+    Rows with a null among the k columns are left out.
+    """
+    data = features.assemble_components(df.withColumn("split", split_of(F.col("passage_id"))), k)
+    return _fit_score_vectors(data.withColumnRenamed("author", "label"))
 
 
 def _fit_score_vectors(data: DataFrame) -> list:

@@ -88,13 +88,19 @@ def unique_passages(stream: DataFrame) -> DataFrame:
             .dropDuplicates(["passage_id", "loaded_at"]))
 
 
-def _append_to(df: DataFrame, table: str, checkpoint: str) -> None:
+def _append_to(df: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Append a stream to a Parquet table exactly once; returns the table as it stands."""
+    spark = df.sparkSession
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     run_until_drained(writer, table)
+    if not _exists(spark, table):
+        return spark.createDataFrame([], df.schema)
+    return spark.read.schema(df.schema).parquet(table)
 
 
 def _update_to(df: DataFrame, table: str, checkpoint: str) -> None:
+    """Run an update-mode aggregation, writing each batch's changed rows to its own folder."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}"))
@@ -103,8 +109,18 @@ def _update_to(df: DataFrame, table: str, checkpoint: str) -> None:
     run_until_drained(writer)
 
 
-def latest_versions(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """The current state of an upsert table: each key's row from its latest batch."""
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def latest_versions(spark: SparkSession, table: str, keys: list[str], schema) -> DataFrame:
+    """The current state of an upsert table: each key's row from its latest batch.
+
+    ``schema`` is the aggregation's output; an empty stream gives an empty table.
+    """
+    if not _exists(spark, table):
+        return spark.createDataFrame([], schema)
     versions = spark.read.option("basePath", table).parquet(f"{table}/batch_id=*")
     w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
     return versions.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v", "batch_id")
@@ -115,8 +131,7 @@ def latest_versions(spark: SparkSession, table: str, keys: list[str]) -> DataFra
 def ingest_passages(spark: SparkSession, source: str, table: str, checkpoint: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Load arriving passages into ``table``, one row per passage id, exactly once."""
-    _append_to(unique_passages(passage_stream(spark, source, max_files_per_trigger)), table, checkpoint)
-    return spark.read.schema(PASSAGES_SCHEMA).parquet(table)
+    return _append_to(unique_passages(passage_stream(spark, source, max_files_per_trigger)), table, checkpoint)
 
 
 def daily_label_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -136,7 +151,7 @@ def daily_label_counts(spark: SparkSession, source: str, table: str, checkpoint:
               .select("label", F.date_from_unix_date(
                   F.floor(F.unix_micros(F.col("w.start")) / MICROS_PER_DAY).cast("int")).alias("day"), "n_rows"))
     _update_to(counts, table, checkpoint)
-    return latest_versions(spark, table, ["label", "day"]).select("label", "day", "n_rows")
+    return latest_versions(spark, table, ["label", "day"], counts.schema).select("label", "day", "n_rows")
 
 
 def running_term_frequencies(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -150,7 +165,7 @@ def running_term_frequencies(spark: SparkSession, source: str, table: str, check
     counts = (term_occurrences(stream.select(word_tokens(F.col("text")).alias("tokens")))
               .groupBy("term").agg(F.count(F.lit(1)).alias("frequency")))
     _update_to(counts, table, checkpoint)
-    return latest_versions(spark, table, ["term"]).select("term", "frequency")
+    return latest_versions(spark, table, ["term"], counts.schema).select("term", "frequency")
 
 
 def score_passages(spark: SparkSession, model: FittedModel, source: str, table: str, checkpoint: str,
@@ -160,13 +175,12 @@ def score_passages(spark: SparkSession, model: FittedModel, source: str, table:
     rows = stream.select("passage_id", label_from_author(F.col("author")).alias("label"),
                          token_column(F.col("text"), model.config).alias("tokens"))
     scored = predict(model, rows, keep=("passage_id", "label"))
-    _append_to(scored, table, checkpoint)
-    return spark.read.parquet(table).select("passage_id", "label", "prediction")
+    return _append_to(scored, table, checkpoint).select("passage_id", "label", "prediction")
 
 
 def ingest_corpus_files(spark: SparkSession, source: str, table: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Parse CSV drops as they arrive (encoding chosen per file) and append their records."""
     stream = corpus_file_stream(spark, source, max_files_per_trigger)
-    _append_to(parse_corpus_files(stream.select("file_id", "content")), table, checkpoint)
-    return spark.read.parquet(table).select("file_id", "record", "encoding", "text", "author", "label")
+    parsed = parse_corpus_files(stream.select("file_id", "content"))
+    return _append_to(parsed, table, checkpoint).select("file_id", "record", "encoding", "text", "author", "label")

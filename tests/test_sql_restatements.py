@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from quillspark.plans import corpus_queries as Q
+from quillspark.plans import model_queries as M
 from quillspark.plans import duckdb_sql as S
 from tests.frames import assert_same_rows, to_pandas
 
@@ -43,6 +44,8 @@ CASES = {
     "frequent_term_spread": (Q.frequent_term_spread, S.FREQUENT_TERM_SPREAD),
     "most_variable_terms": (Q.most_variable_terms, S.MOST_VARIABLE_TERMS),
     "frequent_vs_variable_terms": (Q.frequent_vs_variable_terms, S.FREQUENT_VS_VARIABLE_TERMS),
+    "component_set": (M.component_set, S.COMPONENT_SET),
+    "component_points": (M.component_points, S.COMPONENT_POINTS),
 }
 
 
