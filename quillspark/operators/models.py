@@ -40,9 +40,16 @@ def logistic(max_iter: int = 100, reg_param: float = 0.0, tol: float = 1e-6,
 
 
 def tree(max_depth: int = 5, seed: int = 100) -> DecisionTreeClassifier:
-    """Classification decision tree on the same features."""
+    """Classification decision tree on the same features.
+
+    Node ids are cached with the data (and checkpointed to the session's
+    checkpoint folder every 10 levels), so a deep tree neither ships the
+    whole tree to every task nor grows an unbounded lineage; a larger
+    statistics budget lets each pass split more nodes at once.
+    """
     return DecisionTreeClassifier(featuresCol="features", labelCol="label_idx",
-                                  maxDepth=max_depth, seed=seed)
+                                  maxDepth=max_depth, seed=seed, maxMemoryInMB=512,
+                                  cacheNodeIds=True, checkpointInterval=10)
 
 
 @dataclass

@@ -78,34 +78,42 @@ def passage_split(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- corpus statistics ----------------------------------------------------
 
 def distinct_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that occur; padding and leading zeros do not create extra labels."""
     return stats.distinct_labels(labelled_passages(spark, data_dir))
 
 
 def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per label as delivered (repeats count): the class-distribution chart's data."""
     return stats.label_counts(labelled_passages(spark, data_dir))
 
 
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of labels and the mean, population deviation, min and max of rows per label."""
     return stats.label_balance(label_counts(spark, data_dir))
 
 
 def corpus_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, labelled rows, labels, distinct word terms and non-zero document-term cells."""
     return stats.corpus_shape(_word_tokenized(spark, data_dir))
 
 
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total occurrences of every word term over all rows (not document frequency)."""
     return stats.term_frequencies(_word_tokenized(spark, data_dir))
 
 
 def top_terms(spark: SparkSession, data_dir: str, k: int = TOP_K_TERMS) -> DataFrame:
+    """The k most frequent word terms, ranked by frequency then term."""
     return stats.top_terms(term_frequencies(spark, data_dir), k)
 
 
 def label_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each word term within each label's rows: the per-class word profile."""
     return stats.label_term_frequencies(_word_tokenized(spark, data_dir))
 
 
 def passage_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passage length in word tokens per label: count, mean, population deviation, min, max."""
     return stats.passage_length_stats(_word_tokenized(spark, data_dir))
 
 
@@ -121,14 +129,17 @@ def ngram_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled rows and distinct passages per split and label."""
     return stats.split_label_counts(corpus.with_split(labelled_passages(spark, data_dir)))
 
 
 def majority_baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy per split of always predicting the most common training label."""
     return stats.majority_baseline_accuracy(corpus.with_split(labelled_passages(spark, data_dir)))
 
 
 def split_text_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test passages whose exact text also occurs among training rows (a held-out leak)."""
     return stats.split_text_overlap(corpus.with_split(labelled_passages(spark, data_dir)))
 
 
@@ -237,26 +248,32 @@ def class_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extreme_terms(spark: SparkSession, data_dir: str, k: int = EXTREME_K) -> DataFrame:
+    """Per label, the k terms with the largest and the k with the smallest class weights."""
     return explain.extreme_terms(class_term_weights(spark, data_dir), k)
 
 
 def contrast_terms(spark: SparkSession, data_dir: str, k: int = EXTREME_K) -> DataFrame:
+    """Per label, the k terms most above and most below their mean weight over all labels."""
     return explain.contrast_terms(class_term_weights(spark, data_dir), k)
 
 
 def frequent_term_coefficients(spark: SparkSession, data_dir: str, k: int = TOP_K_TERMS) -> DataFrame:
+    """Label x term weights for the k most frequent words, in long form (the heatmap's data)."""
     return explain.frequent_term_coefficients(class_term_weights(spark, data_dir), top_terms(spark, data_dir, k))
 
 
 def frequent_term_spread(spark: SparkSession, data_dir: str, k: int = TOP_K_TERMS) -> DataFrame:
+    """Mean and spread across labels of each frequent word's weight, spread scaled to 0..1."""
     return explain.frequent_term_spread(class_term_weights(spark, data_dir), top_terms(spark, data_dir, k))
 
 
 def most_variable_terms(spark: SparkSession, data_dir: str, k: int = TOP_K_TERMS) -> DataFrame:
+    """The k terms whose weights vary most across labels."""
     return explain.most_variable_terms(class_term_weights(spark, data_dir), k)
 
 
 def frequent_vs_variable_terms(spark: SparkSession, data_dir: str, k: int = TOP_K_TERMS) -> DataFrame:
+    """Terms among the k most frequent but not the k most variable, and the reverse."""
     return explain.term_set_difference(top_terms(spark, data_dir, k), most_variable_terms(spark, data_dir, k))
 
 

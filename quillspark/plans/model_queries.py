@@ -262,7 +262,7 @@ def label_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- the penalised explanation model ---------------------------------------
 
 def fit_ridge(spark: SparkSession, rows: DataFrame, c: float = RIDGE_C,
-              max_iter: int = 1000, tol: float = 1e-11) -> models.FittedModel:
+              max_iter: int = 500, tol: float = 1e-10) -> models.FittedModel:
     """L2-penalised multinomial LR on word counts of all labelled rows (no split).
 
     Spark's objective is mean loss + regParam/2 * |w|^2, so regParam = 1/(C n)
