@@ -30,6 +30,17 @@ from quillspark.operators.stats import every_split
 # to the driver and into a literal array, so its size is checked.
 MAX_CLASSES = 100_000
 
+# Training rows per partition for iterative fits. Every solver iteration runs
+# one task per partition and merges one dense gradient per task, so a small
+# training set fitted over many partitions pays that overhead for nothing.
+ROWS_PER_FIT_PARTITION = 10_000
+
+
+def fit_partitioned(df: DataFrame, n_rows: int) -> DataFrame:
+    """Coalesce (never widen) ``df`` to about one partition per ROWS_PER_FIT_PARTITION rows."""
+    target = max(1, -(-n_rows // ROWS_PER_FIT_PARTITION))
+    return df.coalesce(target) if target < df.rdd.getNumPartitions() else df
+
 
 def logistic(max_iter: int = 100, reg_param: float = 0.0, tol: float = 1e-6,
              standardization: bool = True) -> LogisticRegression:
@@ -112,14 +123,15 @@ def fit_classifier(train: DataFrame, config: FeatureConfig, estimator, name: str
     classifier's passes, and released afterwards.
     """
     start = time.time()
-    train = train.where(F.col("label").isNotNull()).select("tokens", "label")
-    train.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = train.where(F.col("label").isNotNull()).select("tokens", "label")
+    cached.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if terms is None:
             if vocabulary is None:
-                vocabulary = fit_vocabulary(train, config.max_terms)
+                vocabulary = fit_vocabulary(cached, config.max_terms)
             terms = vocabulary_terms(vocabulary)
-        labels = label_list(train)
+        labels = label_list(cached)
+        train = fit_partitioned(cached, cached.count())
         if not labels:
             raise ValueError("no labelled training rows to fit on")
         stages = [count_vectorizer(terms, "tokens", "counts" if config.normalize else "features")]
@@ -128,7 +140,7 @@ def fit_classifier(train: DataFrame, config: FeatureConfig, estimator, name: str
         stages.append(estimator)
         pipeline = Pipeline(stages=stages).fit(index_labels(train, labels))
     finally:
-        train.unpersist()
+        cached.unpersist()
     return FittedModel(name, pipeline, labels, terms, config, vocabulary,
                        fit_seconds=time.time() - start)
 

@@ -308,7 +308,11 @@ def _fit_score_vectors(data: DataFrame) -> list:
     if not labels:
         per = data.groupBy("split").agg(F.count(F.lit(1)).alias("n_rows"), F.lit(0).cast("bigint").alias("n_correct"))
         return stats.every_split(data.sparkSession, per).collect()
-    lr = models.logistic().fit(models.index_labels(train, labels))
+    train = models.index_labels(train, labels).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lr = models.logistic().fit(models.fit_partitioned(train, train.count()))
+    finally:
+        train.unpersist()
     arr = F.array(*[F.lit(x) for x in labels])
     scored = lr.transform(data).withColumn("prediction", F.element_at(arr, F.col("prediction").cast("int") + 1))
     return models.accuracy(scored).collect()
