@@ -30,10 +30,11 @@ from quillspark.operators.stats import every_split
 # to the driver and into a literal array, so its size is checked.
 MAX_CLASSES = 100_000
 
-# Training rows per partition for iterative fits. Every solver iteration runs
-# one task per partition and merges one dense gradient per task, so a small
-# training set fitted over many partitions pays that overhead for nothing.
-ROWS_PER_FIT_PARTITION = 10_000
+# Training rows (passages, each with hundreds of distinct terms) per partition
+# for iterative fits. Every solver iteration runs one task per partition and
+# merges one dense gradient per task, so a small training set spread over many
+# partitions pays that overhead for nothing; a large one keeps its partitions.
+ROWS_PER_FIT_PARTITION = 250
 
 
 def fit_partitioned(df: DataFrame, n_rows: int) -> DataFrame:

@@ -54,9 +54,10 @@ RIDGE_C = 1.0
 SAMPLE_FRACTION = 0.0001
 
 
-# Fitted models of this process, keyed by job, session and the exact input files
-# (path, size, modification time): queries that explain or reuse the same fit
-# within a session share it instead of training again on unchanged data.
+# Fitted models of this process, keyed by job, session, output folder and the
+# exact input files (path, size, modification time): queries that explain or
+# reuse the same fit within a session share it instead of training again on
+# unchanged data (a run with a different output folder fits and logs anew).
 _FITTED: dict[tuple, object] = {}
 
 
@@ -73,7 +74,8 @@ def _input_signature(spark: SparkSession, path: str) -> tuple:
 
 
 def _reuse_fit(spark: SparkSession, job: str, data_dir: str, table: str, fit):
-    key = (job, spark.sparkContext.applicationId, _input_signature(spark, table_path(data_dir, table)))
+    key = (job, spark.sparkContext.applicationId, reports.output_dir(spark),
+           _input_signature(spark, table_path(data_dir, table)))
     if key not in _FITTED:
         _FITTED[key] = fit()
     return _FITTED[key]
