@@ -27,7 +27,7 @@ def corpus_csv_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_explanation_run(spark: SparkSession, data_dir: str, k: int = 10, top: int = 100) -> DataFrame:
-    """The notebook analysis end to end, as Spark jobs.
+    """The exploratory corpus analysis end to end, as Spark jobs.
 
     Reads the dropped files with encoding fallback together with the loaded
     passages, profiles the combined corpus, fits the L2-penalised model on
