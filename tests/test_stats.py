@@ -54,3 +54,15 @@ def test_majority_baseline_ties_go_to_the_smaller_label(spark):
     assert got["train"].majority_label == 3
     assert (got["train"].n_rows, got["train"].n_correct) == (2, 1)
     assert (got["test"].n_rows, got["test"].n_correct, got["test"].accuracy) == (1, 1, 1.0)
+
+
+def test_large_top_k_with_floor_equals_full_sort(spark):
+    # Many ties around the cut: frequency = 60000 // (id + 1), which repeats heavily in the tail.
+    freqs = spark.range(60000).select(F.format_string("t%05d", "id").alias("term"),
+                                      F.floor(F.lit(60000) / (F.col("id") + 1)).cast("long").alias("frequency"))
+    k = 12_345
+    got = [(r["rank"], r.term, r.frequency) for r in stats.top_k(freqs, k).orderBy("rank").collect()]
+    rows = sorted(((r.frequency, r.term) for r in freqs.collect()), key=lambda x: (-x[0], x[1]))[:k]
+    assert got == [(i + 1, t, f) for i, (f, t) in enumerate(rows)]
+    floor = freqs.select(stats.value_floor(freqs, k)).first()[0]
+    assert floor > 1 and freqs.where(F.col("frequency") >= floor).count() >= k
