@@ -16,11 +16,14 @@ def shared_dir(spark: SparkSession) -> str:
     """A fresh folder under the cluster's shared checkpoint directory.
 
     The directory comes from ``spark.checkpoint.dir`` (or the context's
-    checkpoint directory). Only when neither is set, as in a local session,
-    is one created and registered for the session.
+    checkpoint directory). Only a session on one machine may leave both
+    unset: a temporary folder is then created and registered. On a cluster
+    that folder would be another one on every machine, so it is an error.
     """
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         base = tempfile.mkdtemp(prefix="quillspark-checkpoints-")
         spark.sparkContext.setCheckpointDir(base)
         base = spark.sparkContext.getCheckpointDir()
