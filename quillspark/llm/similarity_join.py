@@ -36,7 +36,7 @@ SHINGLE_WORDS = 5
 # Similarity as a fraction in whole numbers, so that the threshold is exact.
 THRESHOLD = (80, 100)
 # Text whose fragments one index block holds.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 40_000_000
 # N-grams of the documents in one block of a group; a task compares two blocks.
 GROUP_GRAMS = 600_000
 # Columns of the incidence matrix that are counted at once.
@@ -69,6 +69,12 @@ def shingle_sets(texts: list[str | None], n: int = SHINGLE_WORDS) -> Iterator[tu
         yield lo, grams, np.searchsorted(doc, np.arange(hi - lo + 1))
 
 
+def set_digests(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Order-free digest of each set."""
+    total = np.concatenate([[np.uint64(0)], np.cumsum(grams)])
+    return (total[offsets[1:]] - total[offsets[:-1]]).view(np.int64)
+
+
 class SizeClasses:
     """Size classes and the number of fragments that each needs.
 
@@ -162,25 +168,24 @@ def _links(grams: np.ndarray, offsets: np.ndarray, side: np.ndarray, threshold:
 
 
 def document_classes(docs: DataFrame, n: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, n_shingles, class_id): documents with equal n-gram sets share the smallest doc_id as class_id.
+    """(doc_id, n_shingles, class_id, h1): documents with equal n-gram sets share the smallest doc_id as class_id.
 
-    Documents without words have class_id null.
+    Documents without words have class_id null. ``h1`` is the set's digest.
     """
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             for lo, grams, offsets in shingle_sets(batch["text"].tolist(), n):
-                total = np.concatenate([[np.uint64(0)], np.cumsum(grams)])
                 other = np.concatenate([[np.uint64(0)], np.cumsum(mix(grams + np.uint64(1)))])
                 yield pd.DataFrame({"doc_id": ids[lo:lo + len(offsets) - 1], "n_shingles": np.diff(offsets),
-                                    "h1": (total[offsets[1:]] - total[offsets[:-1]]).view(np.int64),
+                                    "h1": set_digests(grams, offsets),
                                     "h2": (other[offsets[1:]] - other[offsets[:-1]]).view(np.int64)})
 
     sets = saved(docs.select("doc_id", "text").mapInPandas(digest, "doc_id long, n_shingles long, h1 long, h2 long"))
     keys = ["n_shingles", "h1", "h2"]
     # A left join, not a window: a class that holds a third of all rows is then only a skewed join.
     first = sets.where("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("class_id"))
-    return sets.join(first, keys, "left").select("doc_id", "n_shingles", "class_id")
+    return sets.join(first, keys, "left").select("doc_id", "n_shingles", "class_id", "h1")
 
 
 def similar_links(docs: DataFrame, classes: DataFrame, n: int = SHINGLE_WORDS,
@@ -196,12 +201,10 @@ def similar_links(docs: DataFrame, classes: DataFrame, n: int = SHINGLE_WORDS,
             for lo, grams, offsets in shingle_sets(batch["text"].tolist(), n):
                 if not len(grams):
                     continue
-                # copies within the chunk add nothing
-                total = np.concatenate([[np.uint64(0)], np.cumsum(mix(grams))])
-                digest = total[offsets[1:]] - total[offsets[:-1]]
+                # a set goes by its digest, so that copies are one member; within the chunk, only the first is sent
+                digest = set_digests(grams, offsets)
                 chosen = np.zeros(len(digest), dtype=bool)
-                by_id = np.argsort(ids[lo:lo + len(digest)], kind="stable")
-                chosen[by_id[np.unique(digest[by_id], return_index=True)[1]]] = True
+                chosen[np.unique(digest, return_index=True)[1]] = True
                 chosen &= np.diff(offsets) > 0
                 sizes = np.where(chosen, np.diff(offsets), 0)
                 signature, owner = _signatures(grams[np.repeat(chosen, np.diff(offsets))],
@@ -212,25 +215,24 @@ def similar_links(docs: DataFrame, classes: DataFrame, n: int = SHINGLE_WORDS,
                 used = np.flatnonzero(np.diff(cuts))
                 yield pd.DataFrame({"block": used, "first_id": np.full(len(used), ids[lo]),
                                     "signatures": [pack(signature[order[cuts[b]:cuts[b + 1]]]) for b in used],
-                                    "doc_ids": [pack(ids[lo + owner[order[cuts[b]:cuts[b + 1]]]]) for b in used]})
+                                    "digests": [pack(digest[owner[order[cuts[b]:cuts[b + 1]]]]) for b in used]})
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Documents with an equal fragment, each with the smallest of them."""
+        """Sets with an equal fragment, each with the smallest digest among them."""
         for _, cells in groups(batches, "block"):
-            signature, doc_id = unpack(cells["signatures"].tolist(), 8, "<u8"), unpack(cells["doc_ids"].tolist())
+            signature, digest = unpack(cells["signatures"].tolist(), 8, "<u8"), unpack(cells["digests"].tolist())
             order = np.argsort(signature)
-            signature, doc_id = signature[order], doc_id[order]
+            signature, digest = signature[order], digest[order]
             first = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]]))
             counts = np.diff(np.append(first, len(signature)))
-            leader = np.repeat(np.minimum.reduceat(doc_id, first), counts)
-            many = np.repeat(counts > 1, counts)
-            pairs = pd.DataFrame({"leader": leader[many], "doc_id": doc_id[many]}).drop_duplicates()
-            yield pairs
-
-    cells = docs.mapInPandas(fragments, "block int, first_id long, signatures binary, doc_ids binary")
-    met = by_block(cells, n_blocks, "block", "first_id").mapInPandas(meet, "leader long, doc_id long").distinct()
-    first = classes.where("doc_id = class_id").select("doc_id", "n_shingles")
-    members = saved(met.join(first, "doc_id"))
+            lowest, highest = np.minimum.reduceat(digest, first), np.maximum.reduceat(digest, first)
+            many = np.repeat(lowest != highest, counts)
+            yield pd.DataFrame({"leader": np.repeat(lowest, counts)[many], "h1": digest[many]}).drop_duplicates()
+
+    cells = docs.mapInPandas(fragments, "block int, first_id long, signatures binary, digests binary")
+    met = by_block(cells, n_blocks, "block", "first_id").mapInPandas(meet, "leader long, h1 long").distinct()
+    first = classes.where("doc_id = class_id").select("h1", "doc_id", "n_shingles")
+    members = saved(met.join(first, "h1").drop("h1"))
     blocks = (members.groupBy("leader").agg(F.sum("n_shingles").alias("grams"), F.count("*").alias("members"))
               .where("members > 1").select("leader", F.ceil(F.col("grams") / group_grams).cast("int").alias("n_blocks")))
     # Row i and column i of the triangle of block pairs need block i.
