@@ -7,9 +7,6 @@ moved stay bounded however large the corpus or a single label grows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +14,8 @@ from quillspark.operators.stats import term_occurrences, top_k
 
 # HyperLogLog register count is 2^HLL_LG_K; 14 gives about 0.8% relative error.
 HLL_LG_K = 14
-# Counters kept per task by the frequent-items summary; the count error is at
-# most N / (counters + 1) for N tokens in total.
-HEAVY_HITTER_COUNTERS = 4095
+# Terms tracked per task by the frequent-items sketch.
+HEAVY_HITTER_COUNTERS = 10_000
 # Rank accuracy of the quantile summary: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -30,7 +26,8 @@ def approx_vocabulary_size(tokenized: DataFrame) -> DataFrame:
     One HyperLogLog sketch is built per label (null label included, for
     unlabelled rows); the corpus estimate is the union of all of them.
     """
-    sketches = (term_occurrences(tokenized, ("label",))
+    # the outer form keeps labels without any token: the sketch ignores their null term
+    sketches = (tokenized.select("label", F.explode_outer("tokens").alias("term"))
                 .groupBy("label").agg(F.hll_sketch_agg("term", HLL_LG_K).alias("sketch")))
     per_label = sketches.where(F.col("label").isNotNull()).select(
         "label", F.hll_sketch_estimate("sketch").cast("double").alias("n_terms"))
@@ -40,39 +37,16 @@ def approx_vocabulary_size(tokenized: DataFrame) -> DataFrame:
     return per_label.unionByName(whole)
 
 
-def _prune(counts: pd.Series, counters: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (k+1)-th largest count and keep what stays positive."""
-    if len(counts) <= counters:
-        return counts
-    cut = counts.nlargest(counters + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
-def _frequent_items(counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            tokens = pdf["tokens"].explode().dropna()
-            if tokens.empty:
-                continue
-            summary = _prune(summary.add(tokens.value_counts(), fill_value=0).astype("int64"), counters)
-        yield pd.DataFrame({"term": summary.index.astype(str), "count": summary.values.astype("int64")})
-    return summarise
-
-
-def approx_top_terms(tokenized: DataFrame, k: int = 100,
-                     counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
+def approx_top_terms(tokenized: DataFrame, k: int = 100, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
     """(rank, term, est_frequency) for the k most frequent terms, in one bounded-memory pass.
 
-    Each task keeps a Misra-Gries summary of at most ``counters`` terms over
-    its token stream (pruned batch by batch); the per-task summaries are
-    summed per term. Every estimate undercounts its term by at most
-    N / (counters + 1), N being all tokens.
+    Spark's frequent-items sketch keeps at most ``counters`` terms per task,
+    and the sketches are merged.
     """
-    summaries = tokenized.select("tokens").mapInPandas(_frequent_items(counters), "term string, count bigint")
-    merged = summaries.groupBy("term").agg(F.sum("count").cast("double").alias("est_frequency"))
-    return top_k(merged, k, value="est_frequency").select("rank", "term", "est_frequency")
+    found = term_occurrences(tokenized).agg(F.expr(f"approx_top_k(term, {int(k)}, {int(counters)})").alias("found"))
+    rows = found.select(F.explode("found").alias("t")).select(
+        F.col("t.item").alias("term"), F.col("t.count").cast("double").alias("est_frequency"))
+    return top_k(rows, k, value="est_frequency").select("rank", "term", "est_frequency")
 
 
 def approx_length_quantiles(tokenized: DataFrame, quantiles=(0.5, 0.9, 0.99)) -> DataFrame:

@@ -170,7 +170,7 @@ def coefficient_table(model: FittedModel) -> DataFrame:
     """(label, term_idx, term, coefficient) for every class and vocabulary term.
 
     The matrix is already on the driver (it is the model); it becomes one
-    row per class holding its coefficient array (sent as Arrow batches), and
+    row per class holding its coefficient array, and
     Spark explodes it and joins the capped vocabulary by index.
     """
     import pandas as pd
@@ -179,7 +179,7 @@ def coefficient_table(model: FittedModel) -> DataFrame:
     mat = model.classifier.coefficientMatrix.toArray()
     per_class = spark.createDataFrame(
         pd.DataFrame({"label": pd.Series(model.labels, dtype="int32"),
-                      "coefficients": list(mat)}),
+                      "coefficients": mat.tolist()}),
         "label int, coefficients array<double>")
     long = per_class.select("label", F.posexplode("coefficients").alias("term_idx", "coefficient"))
     vocab = spark.createDataFrame(pd.DataFrame({"term_idx": pd.Series(range(len(model.terms)), dtype="int32"),

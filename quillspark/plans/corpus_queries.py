@@ -244,7 +244,7 @@ def test_vocabulary_coverage(spark: SparkSession, data_dir: str,
 
 def class_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every label paired with every labelled-row word term and its smoothed log share."""
-    return explain.class_term_weights(label_term_frequencies(spark, data_dir))
+    return explain.class_term_weights(label_term_frequencies(spark, data_dir), distinct_labels(spark, data_dir))
 
 
 def extreme_terms(spark: SparkSession, data_dir: str, k: int = EXTREME_K) -> DataFrame:
@@ -285,7 +285,7 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str, k: int = TOP_K_TERMS) -> DataFrame:
-    """Estimated k most frequent word terms from per-task frequent-item summaries."""
+    """Estimated k most frequent word terms from a frequent-items sketch."""
     return approx.approx_top_terms(_word_tokenized(spark, data_dir), k)
 
 

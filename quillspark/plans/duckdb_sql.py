@@ -190,7 +190,8 @@ FROM (SELECT DISTINCT label FROM te) l LEFT JOIN (
 
 CLASS_TERM_WEIGHTS = f"""
 WITH ltf AS ({LABEL_TERM_FREQUENCIES}),
-labels AS (SELECT label, sum(frequency) AS n FROM ltf GROUP BY label),
+labels AS (SELECT d.label, coalesce(sum(ltf.frequency), 0) AS n
+           FROM ({DISTINCT_LABELS}) d LEFT JOIN ltf ON ltf.label = d.label GROUP BY d.label),
 terms AS (SELECT DISTINCT term FROM ltf),
 nv AS (SELECT count(*) AS v FROM terms)
 SELECT labels.label, terms.term,

@@ -54,11 +54,10 @@ RIDGE_C = 1.0
 SAMPLE_FRACTION = 0.0001
 
 
-# Fitted models of this process, keyed by job, session, output folder and the
-# exact input files (path, size, modification time): queries that explain or
-# reuse the same fit within a session share it instead of training again on
-# unchanged data (a run with a different output folder fits and logs anew).
-_FITTED: dict[tuple, object] = {}
+# The latest fit of each job, with what it was fitted on: session, output folder
+# and the exact input files (path, size, modification time). Queries that explain
+# a fit share it; the jobs themselves always train.
+_FITTED: dict[str, tuple[tuple, object]] = {}
 
 
 def _input_signature(spark: SparkSession, path: str) -> tuple:
@@ -73,12 +72,12 @@ def _input_signature(spark: SparkSession, path: str) -> tuple:
     return tuple(sorted(out))
 
 
-def _reuse_fit(spark: SparkSession, job: str, data_dir: str, table: str, fit):
-    key = (job, spark.sparkContext.applicationId, reports.output_dir(spark),
+def _reuse_fit(spark: SparkSession, job: str, data_dir: str, table: str, fit, fresh: bool = False):
+    key = (spark.sparkContext.applicationId, reports.output_dir(spark),
            _input_signature(spark, table_path(data_dir, table)))
-    if key not in _FITTED:
-        _FITTED[key] = fit()
-    return _FITTED[key]
+    if fresh or job not in _FITTED or _FITTED[job][0] != key:
+        _FITTED[job] = (key, fit())
+    return _FITTED[job][1]
 
 
 def labelled_rows(spark: SparkSession, data_dir: str, fraction: float | None = None) -> DataFrame:
@@ -112,7 +111,7 @@ def classification_run(spark: SparkSession, rows: DataFrame, config: FeatureConf
     toks = tokenized(rows, config)
     train = toks.where(F.col("split") == "train")
     model = None
-    if train.limit(1).count() > 0:
+    if train.where(F.size("tokens") > 0).limit(1).count() > 0:
         model = models.fit_classifier(train, config, estimator, name)
         acc = _evaluate(model, toks)
     else:
@@ -125,22 +124,23 @@ def classification_run(spark: SparkSession, rows: DataFrame, config: FeatureConf
                                    ACCURACY_SCHEMA)
     if write:
         lines = list(extra_lines or []) + reports.accuracy_lines(MODEL_NAMES.get(name, name), acc)
-        lines.append(f"Full process took {elapsed:.3f} seconds")
+        lines.append(f"Elapsed: {elapsed:.3f} s")
         reports.write_report(spark, lines, _log_path(spark, f"{job}/logs"))
     return model, result
 
 
 # -- the main job and its variants ----------------------------------------
 
-def fit_main_model(spark: SparkSession, data_dir: str) -> tuple[models.FittedModel, DataFrame]:
+def fit_main_model(spark: SparkSession, data_dir: str, fresh: bool = False) -> tuple[models.FittedModel, DataFrame]:
     """The main job's model: unregularised multinomial LR on unit-length counts."""
     return _reuse_fit(spark, "normalized_lr_run", data_dir, "passages", lambda: classification_run(
-        spark, labelled_rows(spark, data_dir), MAIN_CONFIG, models.logistic(), "lr_unit", "normalized_lr_run"))
+        spark, labelled_rows(spark, data_dir), MAIN_CONFIG, models.logistic(), "lr_unit", "normalized_lr_run"),
+        fresh)
 
 
 def normalized_lr_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main job: LR on unit-length word counts; accuracy per split."""
-    return fit_main_model(spark, data_dir)[1]
+    return fit_main_model(spark, data_dir, fresh=True)[1]
 
 
 def count_lr_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,23 +180,23 @@ def ngram_lr_run(spark: SparkSession, data_dir: str, orders: tuple[int, ...] = (
 
 # -- trees and their explanation -------------------------------------------
 
-def fit_explained_tree(spark: SparkSession, data_dir: str, max_depth: int = 30):
+def fit_explained_tree(spark: SparkSession, data_dir: str, max_depth: int = 30, fresh: bool = False):
     """Depth-30 tree on raw counts with its node table; returns (model, accuracy, nodes)."""
     def fit():
         model, acc = classification_run(spark, labelled_rows(spark, data_dir), COUNT_CONFIG,
                                         models.tree(max_depth=max_depth), "tree", "tree_explain_run")
         return model, acc, trees.tree_nodes(spark, model, reports.shared_dir(spark))
-    return _reuse_fit(spark, f"tree_explain_run/{max_depth}", data_dir, "passages", fit)
+    return _reuse_fit(spark, f"tree_explain_run/{max_depth}", data_dir, "passages", fit, fresh)
 
 
 def tree_explain_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth-30 tree: accuracy per split; the node table and split usage are written once."""
-    model, acc, nodes = fit_explained_tree(spark, data_dir)
+    model, acc, nodes = fit_explained_tree(spark, data_dir, fresh=True)
     out = _log_path(spark, "tree_explain_run")
     if out is not None:
-        nodes.orderBy("node_id").repartition(1).write.mode("overwrite").option("header", True).csv(f"{out}/tree")
-        usage = trees.split_usage(nodes).orderBy(F.desc("n_splits"), F.asc("term"))
-        reports.write_named_csv(usage, f"{out}/split_usage", "split_usage.csv")
+        nodes.repartition(1).sortWithinPartitions("node_id").write.mode("overwrite").option("header", True).csv(f"{out}/tree")
+        reports.write_named_csv(trees.split_usage(nodes), f"{out}/split_usage", "split_usage.csv",
+                                [F.desc("n_splits"), F.asc("term")])
     return acc
 
 
@@ -229,7 +229,7 @@ def model_comparison_run(spark: SparkSession, data_dir: str) -> DataFrame:
         secs = time.time() - t0
         out_rows += [(name, r["split"], r["n_rows"], r["n_correct"], r["accuracy"], secs) for r in acc]
         lines += reports.accuracy_lines(MODEL_NAMES[name], acc) + [f"{MODEL_NAMES[name]} took {secs:.3f} seconds"]
-    lines.append(f"Full process took {time.time() - start:.3f} seconds")
+    lines.append(f"Elapsed: {time.time() - start:.3f} s")
     reports.write_report(spark, lines, _log_path(spark, "model_comparison_run/logs"))
     return spark.createDataFrame(out_rows, "model string, split string, n_rows bigint, n_correct bigint, "
                                            "accuracy double, seconds double")

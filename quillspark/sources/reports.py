@@ -49,14 +49,16 @@ def write_report(spark: SparkSession, lines: list[str], path: str | None) -> Non
      .write.mode("overwrite").text(path))
 
 
-def write_named_csv(df: DataFrame, directory: str, filename: str) -> str:
+def write_named_csv(df: DataFrame, directory: str, filename: str, sort: list | None = None) -> str:
     """Replace ``directory`` with one headed CSV file called ``filename``.
 
-    The table is written as a single uncompressed part file, then renamed on
+    The rows are in the order of ``sort``. The table is written as a single uncompressed part file, then renamed on
     the directory's own file system (not the default one); a failed rename
     raises. Returns the final path.
     """
-    (df.repartition(1).write.mode("overwrite").option("header", True)
+    order = sort or []
+    one = df.repartition(1)
+    ((one.sortWithinPartitions(*order) if order else one).write.mode("overwrite").option("header", True)
      .option("compression", "none").csv(directory))
     spark = df.sparkSession
     jvm = spark._jvm

@@ -46,7 +46,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_passages(spark: SparkSession, data_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
     """The passages table, optionally narrowed to ``columns``."""
-    df = read_table(spark, data_dir, "passages")
+    df = spark.read.schema(PASSAGES_SCHEMA).parquet(table_path(data_dir, "passages"))
     return df.select(*columns) if columns else df
 
 

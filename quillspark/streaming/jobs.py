@@ -7,6 +7,8 @@ without losing or repeating rows:
 
 * append-only outputs use Spark's file sink, whose commit log ignores the
   files of an unfinished batch;
+* passages go through ``foreachBatch`` too, compared with what the table
+  already holds from the same load days;
 * running totals (update mode) go through ``foreachBatch`` into one folder
   per batch id, overwritten on replay; the current table is the latest
   version of each key.
@@ -18,6 +20,8 @@ runs continuously.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -29,10 +33,6 @@ from quillspark.operators.stats import term_occurrences
 from quillspark.sources.csv_corpus import parse_corpus_files
 from quillspark.sources.tables import CORPUS_FILES_SCHEMA, PASSAGES_SCHEMA
 
-# How far out of loaded_at order rows of one delivery may arrive.
-ARRIVAL_DISORDER = "1 hour"
-# How late (after capture) a passage may be loaded and still count in its capture day.
-CAPTURE_LATENESS = "36 days"
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -76,16 +76,31 @@ def run_until_drained(writer: DataStreamWriter, path: str | None = None) -> None
         raise query.exception()
 
 
-def unique_passages(stream: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a passage.
+def _write_new_passages(stream: DataFrame, table: str, checkpoint: str,
+                        derive: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """Write each passage's derived row once, in whatever order and batches its deliveries come.
 
-    Copies of a passage are identical in every column, loaded_at included, so
-    de-duplicating on (passage_id, loaded_at) under a loaded_at watermark is
-    exact while the state stays bounded: a key is forgotten once the stream
-    has moved past its load time by more than the arrival disorder.
+    Copies of a passage have the same load time, so a batch is compared only
+    with the days of the table on which its own rows were loaded. A batch that
+    is repeated after a stop replaces its own folder and nothing else.
+    ``derive`` must keep ``passage_id`` and ``loaded_on``.
     """
-    return (stream.withWatermark("loaded_at", ARRIVAL_DISORDER)
-            .dropDuplicates(["passage_id", "loaded_at"]))
+    spark = stream.sparkSession
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(["passage_id"]).withColumn("loaded_on", F.to_date("loaded_at"))
+        if _exists(spark, table):
+            days = [r[0] for r in rows.select("loaded_on").distinct().collect()]
+            known = (spark.read.option("basePath", table).schema("passage_id long, batch_id long, loaded_on date")
+                     .parquet(table).where((F.col("batch_id") != batch_id) & F.col("loaded_on").isin(days)))
+            rows = rows.join(known.select("passage_id"), "passage_id", "left_anti")
+        derive(rows).write.mode("overwrite").partitionBy("loaded_on").parquet(f"{table}/batch_id={batch_id}")
+
+    run_until_drained(stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint))
+    schema = derive(spark.createDataFrame([], stream.schema).withColumn("loaded_on", F.to_date("loaded_at"))).schema
+    if not _exists(spark, table):
+        return spark.createDataFrame([], schema).drop("loaded_on")
+    return spark.read.schema(schema).option("basePath", table).parquet(table).drop("loaded_on", "batch_id")
 
 
 def _append_to(df: DataFrame, table: str, checkpoint: str) -> DataFrame:
@@ -131,25 +146,20 @@ def latest_versions(spark: SparkSession, table: str, keys: list[str], schema) ->
 def ingest_passages(spark: SparkSession, source: str, table: str, checkpoint: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Load arriving passages into ``table``, one row per passage id, exactly once."""
-    return _append_to(unique_passages(passage_stream(spark, source, max_files_per_trigger)), table, checkpoint)
+    return _write_new_passages(passage_stream(spark, source, max_files_per_trigger), table, checkpoint)
 
 
 def daily_label_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Running passages per (label, capture day); late rows update their own day.
 
-    The aggregation groups by a one-day event-time window on captured_at with
-    a watermark of the allowed lateness, so each day's state is dropped once
-    no further row can reach it.
+    The state is one count per label and day, so it needs no limit on how
+    late a row may come.
     """
     stream = passage_stream(spark, source, max_files_per_trigger)
-    counts = (stream.withWatermark("captured_at", CAPTURE_LATENESS)
-              .select(label_from_author(F.col("author")).alias("label"), "captured_at")
-              .where(F.col("label").isNotNull())
-              .groupBy("label", F.window("captured_at", "1 day").alias("w"))
-              .agg(F.count(F.lit(1)).alias("n_rows"))
-              .select("label", F.date_from_unix_date(
-                  F.floor(F.unix_micros(F.col("w.start")) / MICROS_PER_DAY).cast("int")).alias("day"), "n_rows"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("captured_at") / MICROS_PER_DAY).cast("int"))
+    counts = (stream.select(label_from_author(F.col("author")).alias("label"), day.alias("day"))
+              .where(F.col("label").isNotNull()).groupBy("label", "day").agg(F.count(F.lit(1)).alias("n_rows")))
     _update_to(counts, table, checkpoint)
     return latest_versions(spark, table, ["label", "day"], counts.schema).select("label", "day", "n_rows")
 
@@ -171,11 +181,13 @@ def running_term_frequencies(spark: SparkSession, source: str, table: str, check
 def score_passages(spark: SparkSession, model: FittedModel, source: str, table: str, checkpoint: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Attribute each arriving passage (labelled or not) with a fitted model, once per passage."""
-    stream = unique_passages(passage_stream(spark, source, max_files_per_trigger))
-    rows = stream.select("passage_id", label_from_author(F.col("author")).alias("label"),
-                         token_column(F.col("text"), model.config).alias("tokens"))
-    scored = predict(model, rows, keep=("passage_id", "label"))
-    return _append_to(scored, table, checkpoint).select("passage_id", "label", "prediction")
+    def attribute(passages: DataFrame) -> DataFrame:
+        rows = passages.select("passage_id", "loaded_on", label_from_author(F.col("author")).alias("label"),
+                               token_column(F.col("text"), model.config).alias("tokens"))
+        return predict(model, rows, keep=("passage_id", "loaded_on", "label"))
+
+    stream = passage_stream(spark, source, max_files_per_trigger)
+    return _write_new_passages(stream, table, checkpoint, attribute).select("passage_id", "label", "prediction")
 
 
 def ingest_corpus_files(spark: SparkSession, source: str, table: str, checkpoint: str,

@@ -17,12 +17,13 @@ def test_vocabulary_size_within_five_percent(spark, sf001_dir):
     exact = {r.label: r.n for r in occ.groupBy("label").agg(F.count_distinct("t").alias("n")).collect()
              if r.label is not None}
     exact[None] = occ.select("t").distinct().count()
+    exact |= {r.label: 0 for r in words.select("label").distinct().collect() if r.label not in exact}
     assert set(est) == set(exact)
     for label, n in exact.items():
         assert abs(est[label] - n) <= 0.05 * n
 
 
-@pytest.mark.parametrize("counters", [50, 4095])
+@pytest.mark.parametrize("counters", [5_000, 10_000])
 def test_top_terms_within_bounds(spark, sf001_dir, counters):
     words = Q._word_tokenized(spark, sf001_dir)
     exact = {r.term: r.frequency for r in Q.term_frequencies(spark, sf001_dir).collect()}
@@ -30,13 +31,11 @@ def test_top_terms_within_bounds(spark, sf001_dir, counters):
     got = approx.approx_top_terms(words, 100, counters).collect()
     ranked = sorted(exact.values(), reverse=True)
     f100 = ranked[99]
-    err = n_tokens / (counters + 1)
     for r in got:
-        assert exact[r.term] - err <= r.est_frequency <= exact[r.term]
-    if counters == 4095:
-        listed = {r.term for r in got}
-        assert all(exact[t] >= f100 - 0.001 * n_tokens for t in listed)
-        assert all(t in listed for t, f in exact.items() if f >= f100 + 0.001 * n_tokens)
+        assert abs(r.est_frequency - exact[r.term]) <= 0.0005 * n_tokens
+    listed = {r.term for r in got}
+    assert all(exact[t] >= f100 - 0.001 * n_tokens for t in listed)
+    assert all(t in listed for t, f in exact.items() if f >= f100 + 0.001 * n_tokens)
 
 
 def test_length_quantiles_rank_error(spark, sf001_dir):

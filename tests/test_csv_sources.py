@@ -86,3 +86,12 @@ def test_report_and_named_csv(spark, scratch):
     assert path.endswith("usage.csv")
     with open(path.replace("file:", "")) as fh:
         assert fh.read().splitlines() == ["term,n_splits", "fog,2", "whale,1"]
+
+
+def test_long_fields_and_lone_carriage_returns(spark):
+    """Made-up records: a passage beyond the usual field limit, and a carriage return inside a field."""
+    text = "word " * 40_000
+    content = f'text,author\r\n"{text}",3\nold\rline,4\r\n'.encode()
+    files = spark.createDataFrame([(1, bytearray(content))], "file_id long, content binary")
+    rows = csv_corpus.parse_corpus_files(files).orderBy("record").collect()
+    assert [(r.record, r.text, r.label) for r in rows] == [(1, text, 3), (2, "old\rline", 4)]

@@ -27,7 +27,7 @@ def test_tree_job_writes_log_tree_and_usage(spark, small_dir, output):
     assert set(acc) == {"train", "test"}
     lines = read_lines(spark, os.path.join(output, "tree_explain_run", "logs"))
     assert lines[0].startswith("decision tree ") and re.search(r"accuracy \d\.\d{5} ", lines[0])
-    assert lines[-1].startswith("Full process took")
+    assert lines[-1].startswith("Elapsed: ")
     usage_csv = os.path.join(output, "tree_explain_run", "split_usage", "split_usage.csv")
     with open(usage_csv) as fh:
         rows = fh.read().splitlines()

@@ -44,6 +44,19 @@ def test_ingest_survives_restart(spark, odd_dir, scratch):
     assert got.exceptAll(want).count() == 0
 
 
+@pytest.mark.parametrize("order", [[3, 2, 1, 0], [1, 2, 3, 0]])
+def test_ingest_keeps_passages_that_arrive_out_of_load_order(spark, odd_dir, scratch, order):
+    every, source, table, ckpt = (os.path.join(scratch, x) for x in ("every", "source", "table", "checkpoint"))
+    write_arrivals(odd_dir, every, N_FILES)
+    os.makedirs(source)
+    for i in order:
+        os.link(os.path.join(every, f"arrival-{i}.parquet"), os.path.join(source, f"arrival-{i}.parquet"))
+        got = jobs.ingest_passages(spark, source, table, ckpt)
+    want = read_passages(spark, odd_dir).dropDuplicates(["passage_id"])
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+
+
 def test_daily_counts_survive_restart(spark, odd_dir, scratch):
     got = run_in_two_parts(lambda **kw: jobs.daily_label_counts(spark, **kw), odd_dir, scratch)
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
