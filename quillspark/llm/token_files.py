@@ -26,8 +26,8 @@ from .tokenizer_files import encoder, share_file
 
 END_ID = 1
 # Text per partition of a token file, and ids per shard.
-PARTITION_BYTES = 48_000_000
-SHARD_IDS = 4_000_000
+PARTITION_BYTES = 32_000_000
+SHARD_IDS = 1_000_000
 ROUNDS = 8
 RULES_PER_ROUND = 8_192
 # A pair must save more than the rule that it costs.

@@ -26,6 +26,9 @@ EXAMPLES_PER_CLASS = 4_000
 # Terms kept, and the least log-likelihood ratio between a term and the label.
 MAX_TERMS = 4_096
 LEAST_RATIO = 30.0
+# A term must also be this many times as common in one class as in the other: in a large sample, common
+# words pass the test above by small differences that say nothing about a single text.
+LEAST_LIFT = 5.0
 NEIGHBOURS = 15
 BLOCK_DOCS = 64
 PREFIXES = (4, 5, 6)
@@ -119,9 +122,11 @@ def fit_examples(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES_P
     total = float(max(1, n1 + n0))
     ratio = 2 * (part(a, n * n1 / total) + part(n - a, n * n0 / total)
                  + part(n1 - a, (total - n) * n1 / total) + part(n0 - (n - a), (total - n) * n0 / total))
+    in_1, in_0 = a / F.lit(float(max(1, n1))), (n - a) / F.lit(float(max(1, n0)))
     found = (texts.mapInPandas(presence, "term long, in_toxic double, in_all double").groupBy("term")
              .agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_all").alias("in_all"))
              .where("in_all >= 4").withColumn("ratio", ratio).where(F.col("ratio") >= least_ratio)
+             .where(F.greatest(in_1, in_0) >= LEAST_LIFT * F.least(in_1, in_0))
              .orderBy(F.desc("ratio"), "term").limit(max_terms).toPandas())
     terms = found["term"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(terms)
