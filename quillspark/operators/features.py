@@ -20,10 +20,6 @@ from quillspark.operators.stats import term_occurrences, top_k
 # The vectoriser's default vocabulary cap.
 DEFAULT_MAX_TERMS = 262_144
 
-# Vocabularies up to this many terms are broadcast to the join that maps
-# tokens to indices; larger ones take a shuffle join instead.
-BROADCAST_TERMS_LIMIT = 2_000_000
-
 
 @dataclass(frozen=True)
 class FeatureConfig:
@@ -36,7 +32,7 @@ class FeatureConfig:
 
     tokenizer: str = "content"
     n: int = 1
-    max_terms: int | None = DEFAULT_MAX_TERMS
+    max_terms: int = DEFAULT_MAX_TERMS
     normalize: bool = False
 
 
@@ -58,22 +54,16 @@ def with_tokens(df: DataFrame, config: FeatureConfig, text_col: str = "text",
     return df.withColumn(out, token_column(F.col(text_col), config))
 
 
-def fit_vocabulary(tokenized: DataFrame, max_terms: int | None = DEFAULT_MAX_TERMS,
+def fit_vocabulary(tokenized: DataFrame, max_terms: int = DEFAULT_MAX_TERMS,
                    tokens_col: str = "tokens") -> DataFrame:
     """(term_idx, term, frequency): terms ranked by total count, ties by term.
 
-    ``term_idx`` is the 0-based rank; only the first ``max_terms`` are kept
-    (all of them when ``max_terms`` is None).
+    ``term_idx`` is the 0-based rank; only the first ``max_terms`` are kept.
     """
     freqs = (term_occurrences(tokenized, (), tokens_col)
              .groupBy("term").agg(F.count(F.lit(1)).alias("frequency")))
-    if max_terms is None:
-        from pyspark.sql import Window
-        w = Window.orderBy(F.desc("frequency"), F.asc("term"))
-        ranked = freqs.withColumn("term_idx", (F.row_number().over(w) - 1).cast("int"))
-    else:
-        ranked = (top_k(freqs, max_terms, rank_col="term_idx")
-                  .withColumn("term_idx", (F.col("term_idx") - 1).cast("int")))
+    ranked = (top_k(freqs, max_terms, rank_col="term_idx", floor=True)
+              .withColumn("term_idx", (F.col("term_idx") - 1).cast("int")))
     return ranked.select("term_idx", "term", "frequency")
 
 
@@ -91,25 +81,16 @@ def count_vectorizer(terms: list[str], tokens_col: str = "tokens",
     return CountVectorizerModel.from_vocabulary(terms, inputCol=tokens_col, outputCol=out)
 
 
-def vocabulary_lookup(vocabulary: DataFrame, max_terms: int | None) -> DataFrame:
-    """The vocabulary as a join side: broadcast when its size is bounded small enough."""
-    lookup = vocabulary.select("term", "term_idx")
-    if max_terms is not None and max_terms <= BROADCAST_TERMS_LIMIT:
-        return F.broadcast(lookup)
-    return lookup
-
-
 def count_vectors_long(tokenized: DataFrame, vocabulary: DataFrame,
-                       max_terms: int | None = DEFAULT_MAX_TERMS,
                        keep: tuple[str, ...] = ()) -> DataFrame:
     """The document-term matrix in long form: (passage_id, term_idx, term, count).
 
-    ``tokenized`` should hold one row per passage. When it is partitioned by
+    The vocabulary is broadcast: its cap bounds its size. ``tokenized`` should hold one row per passage. When it is partitioned by
     passage_id (as after de-duplication) the count aggregation reuses that
     partitioning and adds no shuffle.
     """
     occ = term_occurrences(tokenized, ("passage_id", *keep))
-    known = occ.join(vocabulary_lookup(vocabulary, max_terms), "term", "inner")
+    known = occ.join(F.broadcast(vocabulary.select("term", "term_idx")), "term", "inner")
     return (known.groupBy("passage_id", *keep, "term_idx", "term")
             .agg(F.count(F.lit(1)).alias("count")))
 

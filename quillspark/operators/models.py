@@ -36,11 +36,14 @@ MAX_CLASSES = 100_000
 # partitions pays that overhead for nothing; a large one keeps its partitions.
 ROWS_PER_FIT_PARTITION = 250
 
+# Levels in which executors merge their gradients (each labels x terms numbers)
+# before the driver adds up the rest.
+AGGREGATION_DEPTH = 4
+
 
 def fit_partitioned(df: DataFrame, n_rows: int) -> DataFrame:
-    """Coalesce (never widen) ``df`` to about one partition per ROWS_PER_FIT_PARTITION rows."""
-    target = max(1, -(-n_rows // ROWS_PER_FIT_PARTITION))
-    return df.coalesce(target) if target < df.rdd.getNumPartitions() else df
+    """``df`` in at most one partition per ROWS_PER_FIT_PARTITION rows."""
+    return df.coalesce(max(1, -(-n_rows // ROWS_PER_FIT_PARTITION)))
 
 
 def logistic(max_iter: int = 100, reg_param: float = 0.0, tol: float = 1e-6,
@@ -48,7 +51,8 @@ def logistic(max_iter: int = 100, reg_param: float = 0.0, tol: float = 1e-6,
     """Multinomial logistic regression; unregularised unless ``reg_param`` is set."""
     return LogisticRegression(featuresCol="features", labelCol="label_idx",
                               family="multinomial", maxIter=max_iter, regParam=reg_param,
-                              elasticNetParam=0.0, tol=tol, standardization=standardization)
+                              elasticNetParam=0.0, tol=tol, standardization=standardization,
+                              aggregationDepth=AGGREGATION_DEPTH)
 
 
 def tree(max_depth: int = 5, seed: int = 100) -> DecisionTreeClassifier:
@@ -166,8 +170,8 @@ def accuracy(predictions: DataFrame, by: str = "split") -> DataFrame:
     return every_split(predictions.sparkSession, per)
 
 
-def coefficient_table(model: FittedModel) -> DataFrame:
-    """(label, term_idx, term, coefficient) for every class and vocabulary term.
+def coefficient_table(model: FittedModel | None) -> DataFrame:
+    """(label, term_idx, term, coefficient) for every class and vocabulary term; no rows without a model.
 
     The matrix is already on the driver (it is the model); it becomes one
     row per class holding its coefficient array, and
@@ -176,6 +180,8 @@ def coefficient_table(model: FittedModel) -> DataFrame:
     import pandas as pd
     from pyspark.sql import SparkSession
     spark = SparkSession.getActiveSession()
+    if model is None:
+        return spark.createDataFrame([], "label int, term_idx int, term string, coefficient double")
     mat = model.classifier.coefficientMatrix.toArray()
     per_class = spark.createDataFrame(
         pd.DataFrame({"label": pd.Series(model.labels, dtype="int32"),

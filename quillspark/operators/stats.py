@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from quillspark.functions.text import word_tokens
 
-# From this k on, a top-k first drops rows below a power-of-two floor.
-LARGE_TOP_K = 10_000
-
 # Text that is empty or holds only white space (ASCII or Unicode separators).
 BLANK_TEXT = "^[\\s\\p{Z}]*\\z"
 
@@ -65,19 +62,19 @@ def term_frequencies(tokenized: DataFrame) -> DataFrame:
 
 
 def top_k(frequencies: DataFrame, k: int, value: str = "frequency", key: str = "term",
-          rank_col: str = "rank") -> DataFrame:
+          rank_col: str = "rank", floor: bool = False) -> DataFrame:
     """The k rows with the largest ``value``, ties by ``key`` ascending, ranked 1..k.
 
     ``limit`` after ``orderBy`` plans as a bounded top-k (each task keeps k
-    rows), so the final single-partition ranking only ever sees k rows. For
-    large k (a vocabulary cap) rows below a power-of-two floor are dropped
-    first: the floor is the largest power of two that at least k values
+    rows), so the final single-partition ranking only ever sees k rows. With
+    ``floor``, meant for a large k such as a vocabulary cap, rows below a
+    power-of-two floor are dropped first: the floor is the largest power of two that at least k values
     reach, found by a scalar subquery over the same aggregate (Spark reuses
     its shuffle), so the final merge sees about k rows rather than every
     partition's full share.
     """
     source = frequencies
-    if k >= LARGE_TOP_K:
+    if floor:
         source = frequencies.where(F.col(value) >= value_floor(frequencies, k, value))
     top = source.orderBy(F.desc(value), F.asc(key)).limit(k)
     w = Window.orderBy(F.desc(value), F.asc(key))

@@ -188,7 +188,7 @@ def term_count_vectors(spark: SparkSession, data_dir: str,
                        max_terms: int = features.DEFAULT_MAX_TERMS) -> DataFrame:
     """Long-form document-term counts over the training vocabulary, for every labelled passage."""
     vocab = training_vocabulary(spark, data_dir, max_terms)
-    return features.count_vectors_long(_labelled_distinct_content(spark, data_dir), vocab, max_terms)
+    return features.count_vectors_long(_labelled_distinct_content(spark, data_dir), vocab)
 
 
 def unit_length_vectors(spark: SparkSession, data_dir: str,
@@ -216,7 +216,7 @@ def ngram_count_vectors(spark: SparkSession, data_dir: str,
     parts = []
     for n in NGRAM_ORDERS:
         counts = features.count_vectors_long(
-            _labelled_distinct_content(spark, data_dir, n), vocab.where(F.col("n") == n), max_terms)
+            _labelled_distinct_content(spark, data_dir, n), vocab.where(F.col("n") == n))
         parts.append(counts.select(F.lit(n).alias("n"), "passage_id", "term_idx", "count"))
     out = parts[0]
     for p in parts[1:]:
@@ -232,8 +232,7 @@ def test_vocabulary_coverage(spark: SparkSession, data_dir: str,
             .where(F.col("split") == "test")
             .select("label", F.explode_outer(content_tokens(F.col("text"))).alias("term")))
     known = vocab.select("term", F.lit(1).alias("known"))
-    lookup = F.broadcast(known) if max_terms <= features.BROADCAST_TERMS_LIMIT else known
-    joined = test.join(lookup, "term", "left")
+    joined = test.join(F.broadcast(known), "term", "left")
     return (joined.groupBy("label")
             .agg(F.count("term").alias("n_tokens"),
                  F.coalesce(F.sum("known"), F.lit(0)).cast("bigint").alias("n_known"))
@@ -247,6 +246,11 @@ def class_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.class_term_weights(label_term_frequencies(spark, data_dir), distinct_labels(spark, data_dir))
 
 
+def _weights_of(spark: SparkSession, data_dir: str, terms: DataFrame) -> DataFrame:
+    """The class weights of a short list of terms."""
+    return explain.class_term_weights(label_term_frequencies(spark, data_dir), distinct_labels(spark, data_dir), terms)
+
+
 def extreme_terms(spark: SparkSession, data_dir: str, k: int = EXTREME_K) -> DataFrame:
     """Per label, the k terms with the largest and the k with the smallest class weights."""
     return explain.extreme_terms(class_term_weights(spark, data_dir), k)
@@ -259,12 +263,14 @@ def contrast_terms(spark: SparkSession, data_dir: str, k: int = EXTREME_K) -> Da
 
 def frequent_term_coefficients(spark: SparkSession, data_dir: str, k: int = TOP_K_TERMS) -> DataFrame:
     """Label x term weights for the k most frequent words, in long form (the heatmap's data)."""
-    return explain.frequent_term_coefficients(class_term_weights(spark, data_dir), top_terms(spark, data_dir, k))
+    top = top_terms(spark, data_dir, k)
+    return explain.frequent_term_coefficients(_weights_of(spark, data_dir, top), top)
 
 
 def frequent_term_spread(spark: SparkSession, data_dir: str, k: int = TOP_K_TERMS) -> DataFrame:
     """Mean and spread across labels of each frequent word's weight, spread scaled to 0..1."""
-    return explain.frequent_term_spread(class_term_weights(spark, data_dir), top_terms(spark, data_dir, k))
+    top = top_terms(spark, data_dir, k)
+    return explain.frequent_term_spread(_weights_of(spark, data_dir, top), top)
 
 
 def most_variable_terms(spark: SparkSession, data_dir: str, k: int = TOP_K_TERMS) -> DataFrame:
@@ -277,6 +283,12 @@ def frequent_vs_variable_terms(spark: SparkSession, data_dir: str, k: int = TOP_
     return explain.term_set_difference(top_terms(spark, data_dir, k), most_variable_terms(spark, data_dir, k))
 
 
+def author_style_distances(spark: SparkSession, data_dir: str, k: int = TOP_K_TERMS) -> DataFrame:
+    """Burrows's Delta between every two authors: how differently they use the k most frequent words."""
+    return explain.style_distances(label_term_frequencies(spark, data_dir), top_terms(spark, data_dir, k),
+                                   distinct_labels(spark, data_dir))
+
+
 # -- bounded-memory estimates ---------------------------------------------
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:

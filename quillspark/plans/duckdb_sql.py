@@ -245,6 +245,19 @@ WITH f AS (SELECT term FROM ({TOP_TERMS})), v AS (SELECT term FROM ({MOST_VARIAB
 SELECT term, 'frequent_only' AS side FROM (SELECT term FROM f EXCEPT SELECT term FROM v)
 UNION ALL SELECT term, 'variable_only' FROM (SELECT term FROM v EXCEPT SELECT term FROM f)"""
 
+AUTHOR_STYLE_DISTANCES = f"""
+WITH c AS ({LABEL_TERM_FREQUENCIES}), n AS (SELECT label, sum(frequency) AS n FROM c GROUP BY label),
+     shares AS (SELECT n.label, t.term, coalesce(c.frequency, 0) / n.n AS share
+                FROM n CROSS JOIN ({TOP_TERMS}) t LEFT JOIN c ON c.label = n.label AND c.term = t.term),
+     spreads AS (SELECT term, avg(share) AS mean, stddev_pop(share) AS std FROM shares
+                 GROUP BY term HAVING min(share) < max(share)),
+     scores AS (SELECT label, term, (share - mean) / std AS score FROM shares JOIN spreads USING (term)),
+     labels AS ({DISTINCT_LABELS})
+SELECT a.label AS label_a, b.label AS label_b, avg(abs(x.score - y.score)) AS distance
+FROM labels a JOIN labels b ON a.label < b.label
+LEFT JOIN scores x ON x.label = a.label LEFT JOIN scores y ON y.label = b.label AND y.term = x.term
+GROUP BY a.label, b.label"""
+
 COMPONENT_SET = """
 SELECT passage_id, author, pc1, pc2, pc3, pc4, pc5, pc6, pc7, pc8, pc9, pc10
 FROM components WHERE ngram = 1"""

@@ -7,11 +7,11 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillspark.operators import corpus, explain, stats
+from quillspark.operators import corpus, explain, models, stats
 from quillspark.plans import model_queries
 from quillspark.sources import reports
-from quillspark.sources.csv_corpus import parse_corpus_files
-from quillspark.sources.tables import read_corpus_files, read_passages
+from quillspark.sources.csv_corpus import parse_component_files, parse_corpus_files
+from quillspark.sources.tables import read_corpus_files, read_passages, read_table
 
 
 def corpus_csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +26,25 @@ def corpus_csv_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_corpus_files(files)
 
 
+def component_csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the precomputed component files, as a labelled vector of any length."""
+    return parse_component_files(read_table(spark, data_dir, "component_files"))
+
+
+def csv_corpus_lr_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main classification job on the dropped CSV files; accuracy per split.
+
+    A record's side of the split follows from its file's path and its place in
+    the file, so a file that is delivered again falls on the same side.
+    """
+    files = read_corpus_files(spark, data_dir)
+    records = (parse_corpus_files(corpus.spread(files.select("file_id", "content")), "ISO-8859-1")
+               .join(files.select("file_id", "path"), "file_id")
+               .select(F.concat_ws(":", "path", F.col("record").cast("string")).alias("passage_id"), "text", "label"))
+    return model_queries.classification_run(spark, corpus.with_split(corpus.labelled(records)), model_queries.MAIN_CONFIG,
+                                            models.logistic(), "lr_unit", "csv_corpus_lr_run")[1]
+
+
 def corpus_explanation_run(spark: SparkSession, data_dir: str, k: int = 10, top: int = 100) -> DataFrame:
     """The exploratory corpus analysis end to end, as Spark jobs.
 
@@ -48,8 +67,7 @@ def corpus_explanation_run(spark: SparkSession, data_dir: str, k: int = 10, top:
     shape = stats.corpus_shape(words).first()
     balance = stats.label_balance(stats.label_counts(combined)).first()
     ridge = model_queries.fit_ridge(spark, corpus.labelled(combined))
-    from quillspark.operators.models import coefficient_table
-    coefs = coefficient_table(ridge).select("label", "term", "coefficient")
+    coefs = models.coefficient_table(ridge).select("label", "term", "coefficient")
     frequent = stats.top_terms(stats.term_frequencies(words), top)
     tables = {
         "extreme_terms": explain.extreme_terms(coefs, k),

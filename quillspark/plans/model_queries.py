@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillspark.operators import corpus, explain, features, models, stats, trees
-from quillspark.functions.text import split_of
+from quillspark.functions.text import SPLIT_BUCKETS, TEST_FROM_BUCKET, hash_bucket, label_from_author, split_of
 from quillspark.operators.features import FeatureConfig
 from quillspark.sources import reports
 from quillspark.sources.tables import read_components, read_passages, table_path
@@ -53,6 +53,8 @@ PCA_OUTPUT_COMPONENTS = 10
 RIDGE_C = 1.0
 SAMPLE_FRACTION = 0.0001
 
+FOLDS = 5
+
 
 # The latest fit of each job, with what it was fitted on: session, output folder
 # and the exact input files (path, size, modification time). Queries that explain
@@ -103,16 +105,21 @@ def _evaluate(model: models.FittedModel, rows: DataFrame) -> list:
     return models.accuracy(preds).collect()
 
 
+def _fit_on_words(train: DataFrame, config: FeatureConfig, estimator, name: str) -> models.FittedModel | None:
+    """The fitted model, or None when no training row holds a token."""
+    if train.where(F.size("tokens") > 0).isEmpty():
+        return None
+    return models.fit_classifier(train, config, estimator, name)
+
+
 def classification_run(spark: SparkSession, rows: DataFrame, config: FeatureConfig, estimator,
                        name: str, job: str, extra_lines: list[str] | None = None,
                        write: bool = True) -> tuple[models.FittedModel | None, DataFrame]:
     """Fit on training rows, score both splits, log, and return (model, accuracy table)."""
     start = time.time()
     toks = tokenized(rows, config)
-    train = toks.where(F.col("split") == "train")
-    model = None
-    if train.where(F.size("tokens") > 0).limit(1).count() > 0:
-        model = models.fit_classifier(train, config, estimator, name)
+    model = _fit_on_words(toks.where(F.col("split") == "train"), config, estimator, name)
+    if model is not None:
         acc = _evaluate(model, toks)
     else:
         # Nothing to fit: every row counts as wrong.
@@ -178,6 +185,68 @@ def ngram_lr_run(spark: SparkSession, data_dir: str, orders: tuple[int, ...] = (
     return out
 
 
+def cross_validated_lr_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main model's accuracy on each of five held-out fifths, fitted afresh on the other four."""
+    start = time.time()
+    toks = tokenized(labelled_rows(spark, data_dir), MAIN_CONFIG)
+    fold = F.floor(hash_bucket(F.col("passage_id")) * FOLDS / SPLIT_BUCKETS).cast("int")
+    toks = toks.withColumn("fold", fold).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sizes = {r["fold"]: r["count"] for r in toks.groupBy("fold").count().collect()}
+        out = []
+        for i in range(FOLDS):
+            model = _fit_on_words(toks.where(F.col("fold") != i), MAIN_CONFIG, models.logistic(), "lr_unit")
+            held_out, n_rows = toks.where(F.col("fold") == i), sizes.get(i, 0)
+            n_correct = 0 if model is None else models.predict(model, held_out).where("label = prediction").count()
+            out.append((i, sum(sizes.values()) - n_rows, n_rows, n_correct, n_correct / n_rows if n_rows else None))
+    finally:
+        toks.unpersist()
+    known = [r[-1] for r in out if r[-1] is not None]
+    lines = [f"Fold {r[0]} accuracy {_fmt(r[-1], 5)}" for r in out]
+    lines += [f"Mean accuracy {_fmt(sum(known) / len(known) if known else None, 5)}", f"Elapsed: {time.time() - start:.3f} s"]
+    reports.write_report(spark, lines, _log_path(spark, "cross_validated_lr_run/logs"))
+    return spark.createDataFrame(out, "fold int, n_train_rows bigint, n_rows bigint, n_correct bigint, accuracy double")
+
+
+def _most_common(rows: DataFrame, value: str, count: str) -> DataFrame:
+    """(book_id, value, count): each book's most common ``value``, ties to the smallest; nulls don't count."""
+    best = F.max(F.struct("n", (-F.col(value)).alias("least"))).alias("best")
+    return (rows.where(F.col(value).isNotNull()).groupBy("book_id", value).agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("book_id").agg(best)
+            .select("book_id", (-F.col("best.least")).alias(value), F.col("best.n").alias(count)))
+
+
+def book_attribution_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the author of whole unseen books: the label predicted for most of a held-out book's passages.
+
+    Every book is wholly a training book or held out, by a hash of its id. When
+    no training passage holds a word, the most common training label is the prediction.
+    """
+    start = time.time()
+    passages = read_passages(spark, data_dir, ("passage_id", "book_id", "author", "text")).where("book_id is not null")
+    rows = corpus.spread(passages).select(
+        "passage_id", "book_id", label_from_author(F.col("author")).alias("label"),
+        features.token_column(F.col("text"), MAIN_CONFIG).alias("tokens"))
+    unseen = hash_bucket(F.col("book_id")) >= TEST_FROM_BUCKET
+    train = corpus.labelled(rows.where(~unseen))
+    books = rows.where(unseen).dropDuplicates(["passage_id"])
+    model = _fit_on_words(train, MAIN_CONFIG, models.logistic(), "lr_unit")
+    if model is None:
+        common = train.groupBy("label").count().orderBy(F.desc("count"), "label").first()
+        voted = books.select("book_id", "label", F.lit(common and common["label"]).cast("int").alias("prediction"))
+    else:
+        voted = models.predict(model, books, keep=("book_id", "label"))
+    voted = voted.persist(StorageLevel.MEMORY_AND_DISK)
+    result = (voted.groupBy("book_id").agg(F.count(F.lit(1)).alias("n_passages"))
+              .join(_most_common(voted, "label", "n_label"), "book_id", "left")
+              .join(_most_common(voted, "prediction", "n_votes"), "book_id", "left")
+              .select("book_id", "n_passages", "label", "prediction", "n_votes"))
+    right = result.where("label is not null").agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
+    reports.write_report(spark, [f"Books attributed right {_fmt(right, 5)}", f"Elapsed: {time.time() - start:.3f} s"],
+                         _log_path(spark, "book_attribution_run/logs"))
+    return result
+
+
 # -- trees and their explanation -------------------------------------------
 
 def fit_explained_tree(spark: SparkSession, data_dir: str, max_depth: int = 30, fresh: bool = False):
@@ -208,6 +277,11 @@ def tree_split_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return trees.split_usage(fit_explained_tree(spark, data_dir)[2])
 
 
+def tree_node_usage_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many splits of the depth-30 tree use each term at each depth."""
+    return trees.split_usage_by_depth(fit_explained_tree(spark, data_dir)[2])
+
+
 # -- comparison -------------------------------------------------------------
 
 def model_comparison_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,6 +317,16 @@ def lr_coefficient_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.coefficient_table(model)
 
 
+def lr_extreme_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per author, the k terms with the largest and the k with the smallest coefficients of the main model."""
+    return explain.extreme_terms(lr_coefficient_table(spark, data_dir), k)
+
+
+def lr_contrast_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per author, the k terms whose main-model coefficient is most above and most below the mean over all authors."""
+    return explain.contrast_terms(lr_coefficient_table(spark, data_dir), k, decimals=None)
+
+
 def _main_predictions(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
     model, _ = fit_main_model(spark, data_dir)
     return models.predict(model, tokenized(rows, MAIN_CONFIG), keep=("passage_id", "label", "split"))
@@ -268,9 +352,10 @@ def fit_ridge(spark: SparkSession, rows: DataFrame, c: float = RIDGE_C,
     """L2-penalised multinomial LR on word counts of all labelled rows (no split).
 
     Spark's objective is mean loss + regParam/2 * |w|^2, so regParam = 1/(C n)
-    minimises C * sum(loss) + |w|^2 / 2 with unpenalised intercepts.
+    minimises C * sum(loss) + |w|^2 / 2 with unpenalised intercepts. Terms are
+    the most frequent ones, up to the vocabulary cap.
     """
-    config = FeatureConfig(tokenizer="word", n=1, max_terms=None)
+    config = FeatureConfig(tokenizer="word", n=1)
     toks = rows.select("label", features.token_column(F.col("text"), config).alias("tokens"))
     n_rows = toks.count()
     estimator = models.logistic(max_iter=max_iter, reg_param=1.0 / (c * max(n_rows, 1)), tol=tol,
@@ -278,20 +363,6 @@ def fit_ridge(spark: SparkSession, rows: DataFrame, c: float = RIDGE_C,
     return models.fit_classifier(toks, config, estimator, "ridge")
 
 
-def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every label-term coefficient of the L2-penalised model fitted on all labelled rows."""
-    def fit():
-        rows = corpus.labelled(corpus.prepare_corpus(corpus.spread(
-            read_passages(spark, data_dir, ("passage_id", "author", "text")))))
-        return fit_ridge(spark, rows)
-    model = _reuse_fit(spark, "ridge", data_dir, "passages", fit)
-    return models.coefficient_table(model).select("label", "term", "coefficient")
-
-
-def ridge_extreme_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return explain.extreme_terms(ridge_coefficients(spark, data_dir), k)
-
-
 # -- components -------------------------------------------------------------
 
 def _component_lr(spark: SparkSession, df: DataFrame, k: int) -> list:

@@ -38,5 +38,5 @@ def test_vocabulary_lookup_is_broadcast(spark):
     from quillspark.operators import features
     words = hot_corpus(spark).select("passage_id", F.col("tokens"))
     vocab = features.fit_vocabulary(words, 1000)
-    plan = plan_of(features.count_vectors_long(words, vocab, 1000))
+    plan = plan_of(features.count_vectors_long(words, vocab))
     assert "BroadcastHashJoin" in plan

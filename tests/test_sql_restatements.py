@@ -44,6 +44,7 @@ CASES = {
     "frequent_term_spread": (Q.frequent_term_spread, S.FREQUENT_TERM_SPREAD),
     "most_variable_terms": (Q.most_variable_terms, S.MOST_VARIABLE_TERMS),
     "frequent_vs_variable_terms": (Q.frequent_vs_variable_terms, S.FREQUENT_VS_VARIABLE_TERMS),
+    "author_style_distances": (Q.author_style_distances, S.AUTHOR_STYLE_DISTANCES),
     "component_set": (M.component_set, S.COMPONENT_SET),
     "component_points": (M.component_points, S.COMPONENT_POINTS),
 }

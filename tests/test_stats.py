@@ -61,7 +61,7 @@ def test_large_top_k_with_floor_equals_full_sort(spark):
     freqs = spark.range(60000).select(F.format_string("t%05d", "id").alias("term"),
                                       F.floor(F.lit(60000) / (F.col("id") + 1)).cast("long").alias("frequency"))
     k = 12_345
-    got = [(r["rank"], r.term, r.frequency) for r in stats.top_k(freqs, k).orderBy("rank").collect()]
+    got = [(r["rank"], r.term, r.frequency) for r in stats.top_k(freqs, k, floor=True).orderBy("rank").collect()]
     rows = sorted(((r.frequency, r.term) for r in freqs.collect()), key=lambda x: (-x[0], x[1]))[:k]
     assert got == [(i + 1, t, f) for i, (f, t) in enumerate(rows)]
     floor = freqs.select(stats.value_floor(freqs, k)).first()[0]
