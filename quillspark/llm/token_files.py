@@ -32,6 +32,8 @@ ROUNDS = 8
 RULES_PER_ROUND = 8_192
 # A pair must save more than the rule that it costs.
 LEAST_PAIRS = 24
+# Counters for pairs: a power of two.
+SLOTS = 1 << 20
 SYMBOL_BYTES = 3
 
 SHARD = ("part int, first_id long, ids_before long, n_ids long, doc_ids binary, doc_lengths binary, "
@@ -48,51 +50,49 @@ class Grammar(NamedTuple):
 
 def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, Grammar]:
     """(symbols, symbols per document, grammar) of documents that end before positions ``ends``; no pair crosses an end."""
-    n_base = next_symbol = int(ids.max(initial=0)) + 1
+    n_base = int(ids.max(initial=0)) + 1
     symbols = ids.astype(np.int64)
     last = np.zeros(len(ids), dtype=bool)
     last[ends[ends > 0] - 1] = True
-    rules = []
+    rules, lengths = [], np.ones(n_base, dtype=np.int64)
     for _ in range(ROUNDS):
         if len(symbols) < 2:
             break
         pair = symbols[:-1] << 24 | symbols[1:]
-        slot = (pair * np.int64(0x9E3779B97F4A7C1) >> 30 & 0xFFFFF).astype(np.int32)
-        slot[last[:-1]] = 1 << 20
-        counts = np.bincount(slot, minlength=(1 << 20) + 1)[:-1]
+        slot = pair * np.int64(0x9E3779B97F4A7C1) >> 30 & (SLOTS - 1)
+        slot[last[:-1]] = SLOTS
+        counts = np.bincount(slot, minlength=SLOTS + 1)[:-1]
         frequent = np.flatnonzero(counts >= LEAST_PAIRS)
         frequent = frequent[np.argsort(-counts[frequent], kind="stable")[:RULES_PER_ROUND]]
+        is_frequent = np.zeros(SLOTS + 1, dtype=bool)
+        is_frequent[frequent] = True
+        places = np.flatnonzero(is_frequent[slot])
+        pair, slot = pair[places], slot[places]
         # pairs that share a slot: the one seen last there stands for it, the others wait for a later round
-        pair_of = np.full((1 << 20) + 1, -1, dtype=np.int64)
-        pair_of[slot] = pair
-        chosen = np.full((1 << 20) + 1, -1, dtype=np.int64)
-        chosen[frequent] = pair_of[frequent]
-        places = np.flatnonzero(chosen[slot] == pair)
-        if not len(places):
-            break
+        chosen = np.full(SLOTS, -1, dtype=np.int64)
+        chosen[slot] = pair
+        kept = chosen[slot] == pair
+        places, slot = places[kept], slot[kept]
         # of overlapping pairs, every other one
-        run = np.flatnonzero(np.concatenate([[True], np.diff(places) != 1]))
-        within = np.arange(len(places)) - np.repeat(run, np.diff(np.append(run, len(places))))
-        places = places[within % 2 == 0]
-        used = np.bincount(slot[places], minlength=(1 << 20) + 1) >= LEAST_PAIRS
-        places = places[used[slot[places]]]
-        used = np.flatnonzero(used)
+        run = np.flatnonzero(np.diff(places, prepend=-2) != 1)
+        kept = (np.arange(len(places)) - np.repeat(run, np.diff(np.append(run, len(places))))) % 2 == 0
+        places, slot = places[kept], slot[kept]
+        used = np.bincount(slot, minlength=SLOTS) >= LEAST_PAIRS
+        kept = used[slot]
+        places, slot, used = places[kept], slot[kept], np.flatnonzero(used)
         if not len(used):
             break
-        number = np.zeros((1 << 20) + 1, dtype=np.int64)
-        number[used] = np.arange(len(used)) + next_symbol
-        rules.append(np.stack([pair_of[used] >> 24, pair_of[used] & 0xFFFFFF], axis=1))
-        next_symbol += len(used)
-        symbols[places] = number[slot[places]]
+        number = np.zeros(SLOTS, dtype=np.int64)
+        number[used] = np.arange(len(used)) + len(lengths)
+        rules.append(np.stack([chosen[used] >> 24, chosen[used] & 0xFFFFFF], axis=1))
+        lengths = np.concatenate([lengths, lengths[rules[-1]].sum(axis=1)])
+        symbols[places] = number[slot]
         keep = np.ones(len(symbols), dtype=bool)
         keep[places + 1] = False
         last[places] = last[places + 1]
         symbols, last = symbols[keep], last[keep]
     rules = np.concatenate(rules) if rules else np.empty((0, 2), dtype=np.int64)
-    lengths = np.ones(len(rules), dtype=np.int64)
-    for i, (a, b) in enumerate(rules.tolist()):
-        lengths[i] = (lengths[a - n_base] if a >= n_base else 1) + (lengths[b - n_base] if b >= n_base else 1)
-    return symbols, np.diff(np.concatenate([[0], np.flatnonzero(last) + 1])), Grammar(n_base, rules, lengths)
+    return symbols, np.diff(np.concatenate([[0], np.flatnonzero(last) + 1])), Grammar(n_base, rules, lengths[n_base:])
 
 
 def expand(symbols: np.ndarray, grammar: Grammar) -> np.ndarray:

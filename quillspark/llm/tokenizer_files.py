@@ -22,6 +22,8 @@ from pyspark.sql import SparkSession
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 # Byte-level tokenizers leave the last white-space character of a run to the word that follows it.
 PIECE = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
+# A word of letters up to U+017F; without U+0130, which changes its length in lower case.
+LATIN_WORD = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]+")
 # Pieces whose ids a worker keeps in each of two generations; pieces in use move on to the new one.
 MEMO_PIECES = 300_000
 
@@ -118,11 +120,12 @@ class PieceEncoder:
 
     def _plain(self, core: str) -> str | None:
         """What the model itself is given for a word of Latin letters, for which the steps before it are known."""
-        letters = core[1:] if self.kind == "bytes" and core[:1] == " " else core
-        if not letters.isalpha() or max(letters) > "\u017f" or "\u0130" in letters:
+        if not LATIN_WORD.fullmatch(core):
             return None
         if self.kind == "words" and self.folds_case:
             core = core.lower()
+        if core.isascii():
+            return core.replace(" ", BYTE_LETTERS[32])
         return core.encode().decode("latin-1").translate(BYTE_LETTERS)
 
     def _learn(self, pieces: list[str]) -> None:
@@ -157,17 +160,12 @@ class PieceEncoder:
         if self.kind == "whole":
             return [np.array(e.ids, dtype="<u4").tobytes()
                     for e in self.tokenizer.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)]
-        out = []
-        for text in texts:
-            pieces = self._pieces(text or "")
-            try:
-                out.append(b"".join(map(self.memo.__getitem__, pieces)))
-            except KeyError:
-                if len(self.memo) > MEMO_PIECES:
-                    self.memo, self.old = {}, self.memo
-                self._learn([p for p in set(pieces) if p not in self.memo])
-                out.append(b"".join(map(self.memo.__getitem__, pieces)))
-        return out
+        if len(self.memo) > MEMO_PIECES:
+            self.memo, self.old = {}, self.memo
+        cut = [self._pieces(text or "") for text in texts]
+        self._learn(list(set().union(*cut).difference(self.memo)))
+        known = self.memo.__getitem__
+        return [b"".join(map(known, pieces)) for pieces in cut]
 
 
 def encoder(shared: Broadcast) -> PieceEncoder | SentencePieceEncoder:
