@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,14 +23,8 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a compressed token file, read it back, and report each document's place, length and checksum."""
     path = f"{shared_dir(spark)}/tokens"
     token_files.write_token_file(_documents(spark, data_dir), tokenizer_path("word_bpe_49k.json"), path)
-
-    def checksums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "start": batch["start"], "n_tokens": batch["ids"].map(len) // 4,
-                                "ids_crc32": batch["ids"].map(zlib.crc32)})
-
     return (token_files.read_token_file(spark, path)
-            .mapInPandas(checksums, "doc_id long, start long, n_tokens long, ids_crc32 long"))
+            .select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")))
 
 
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:

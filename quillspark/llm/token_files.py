@@ -33,7 +33,7 @@ RULES_PER_ROUND = 8_192
 # A pair must save more than the rule that it costs.
 LEAST_PAIRS = 24
 # Counters for pairs: a power of two.
-SLOTS = 1 << 20
+SLOTS = 1 << 18
 SYMBOL_BYTES = 3
 
 SHARD = ("part int, first_id long, ids_before long, n_ids long, doc_ids binary, doc_lengths binary, "

@@ -22,8 +22,8 @@ from pyspark.sql import SparkSession
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 # Byte-level tokenizers leave the last white-space character of a run to the word that follows it.
 PIECE = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
-# A word of letters up to U+017F; without U+0130, which changes its length in lower case.
-LATIN_WORD = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]+")
+# A word of letters up to U+017F (without U+0130, which changes its length in lower case) and the mark behind it.
+LATIN_WORD = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]+)([.,]?)")
 # Pieces whose ids a worker keeps in each of two generations; pieces in use move on to the new one.
 MEMO_PIECES = 300_000
 
@@ -90,6 +90,7 @@ class PieceEncoder:
         if self.kind != "whole":
             self.mark, self.mark_id = next(iter(added.items()))
             self.added = list(added)
+            self.tails = dict(zip(["", ".", ","], self._encode_apart(["", ".", ","])))
         self.packed = [i.to_bytes(4, "little") for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
         self.memo: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
@@ -118,42 +119,30 @@ class PieceEncoder:
         data = ids.tobytes()
         return [data[4 * a + 4:4 * b] for a, b in zip(cuts[:-1], cuts[1:])]
 
-    def _plain(self, core: str) -> str | None:
+    def _plain(self, word: str) -> str:
         """What the model itself is given for a word of Latin letters, for which the steps before it are known."""
-        if not LATIN_WORD.fullmatch(core):
-            return None
         if self.kind == "words" and self.folds_case:
-            core = core.lower()
-        if core.isascii():
-            return core.replace(" ", BYTE_LETTERS[32])
-        return core.encode().decode("latin-1").translate(BYTE_LETTERS)
+            word = word.lower()
+        if word.isascii():
+            return word.replace(" ", BYTE_LETTERS[32])
+        return word.encode().decode("latin-1").translate(BYTE_LETTERS)
 
     def _learn(self, pieces: list[str]) -> None:
-        """Remember the ids of new pieces; a word with one full stop or comma behind it is cut there, as the tokenizer does."""
-        memo, old, model, packed = self.memo, self.old, self.tokenizer.model, self.packed
-        cores, rest = [], set()
-        for p in pieces:
-            if p in old:
-                memo[p] = old[p]
-                continue
-            tail = p[-1:] if p[-1:] in (".", ",") and p[-2:-1].isalpha() and p[-2] != "\u0130" else ""
-            core = p[:len(p) - len(tail)]
-            for c in (core, tail):
-                if c and c not in memo:
-                    plain = self._plain(c)
-                    if c in old:
-                        memo[c] = old[c]
-                    elif plain is None:
-                        rest.add(c)
-                    else:
-                        memo[c] = b"".join([packed[t.id] for t in model.tokenize(plain)])
-            if tail or not core:
-                cores.append((p, core, tail))
-        rest = list(rest)
+        """Remember the ids of new pieces; a full stop or comma behind a word is cut off, as the tokenizer does."""
+        memo, old, tails, packed, tokenize = self.memo, self.old, self.tails, self.packed, self.tokenizer.model.tokenize
+        rest = []
+        for piece in pieces:
+            if piece in old:
+                memo[piece] = old[piece]
+            elif found := LATIN_WORD.fullmatch(piece):
+                word, tail = found.groups()
+                ids = memo.get(word)
+                if ids is None:
+                    ids = b"".join([packed[t.id] for t in tokenize(self._plain(word))])
+                memo[piece] = ids + tails[tail]
+            else:
+                rest.append(piece)
         memo.update(zip(rest, self._encode_apart(rest)))
-        memo.setdefault("", b"")
-        for p, core, tail in cores:
-            memo[p] = memo[core] + memo[tail]
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Packed ids of each text; null counts as empty."""
