@@ -19,6 +19,8 @@ BASE_INVERSE = pow(BASE, -1, 1 << 64)
 GRAM_BASE = 0xD6E8FEB86659FD93
 # Texts are processed in groups of about this many bytes, which bounds memory.
 CHUNK_BYTES = 2_000_000
+# Smaller groups where each word takes a dozen arrays of its own.
+SMALL_CHUNK_BYTES = 500_000
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from .blocks import block_count, by_block, groups, pack, saved, text_bytes, unpack
 from .components import connected_components
-from .hashing import chunks, gram_hashes, mix, split_words
+from .hashing import SMALL_CHUNK_BYTES, chunks, gram_hashes, mix, split_words
 
 SHINGLE_WORDS = 5
 # Similarity as a fraction in whole numbers, so that the threshold is exact.
@@ -49,7 +49,7 @@ def shingle_sets(texts: list[str | None], n: int = SHINGLE_WORDS) -> Iterator[tu
     A-Z are folded to lower case. A text with fewer than n words has its whole
     word sequence as its only n-gram; one without words has none.
     """
-    for lo, hi in chunks(texts):
+    for lo, hi in chunks(texts, SMALL_CHUNK_BYTES):
         words = split_words(texts[lo:hi], lower=True)
         counts = np.diff(words.offsets)
         fits = np.maximum(counts - n + 1, 0)

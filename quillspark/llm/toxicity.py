@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .blocks import saved
-from .hashing import chunks, gram_hashes, split_words
+from .hashing import SMALL_CHUNK_BYTES, chunks, gram_hashes, split_words
 
 # Labelled texts used per class at most, on average: the sample is drawn by a hash of the id.
 EXAMPLES_PER_CLASS = 4_000
@@ -58,7 +58,7 @@ class Examples(NamedTuple):
 
 def _terms(texts: list[str | None]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first text, last + 1, text number, term) for all terms of each text, repeats included."""
-    for lo, hi in chunks(texts):
+    for lo, hi in chunks(texts, SMALL_CHUNK_BYTES):
         words = split_words(texts[lo:hi], lower=True, separators=_SEPARATORS, prefix_bytes=PREFIXES)
         own = np.repeat(np.arange(hi - lo), np.diff(words.offsets))
         term = np.concatenate([words.hashes, *words.prefixes])
@@ -93,7 +93,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES_P
         """Each text with the smallest of its three-word runs: near copies mostly agree on it."""
         for batch in batches:
             texts, smallest = batch["text"].tolist(), []
-            for lo, hi in chunks(texts):
+            for lo, hi in chunks(texts, SMALL_CHUNK_BYTES):
                 words = split_words(texts[lo:hi], lower=True)
                 grams = gram_hashes(words.hashes, 3)
                 smallest += [int(grams[a:b - 2].min() >> np.uint64(1)) if b - a > 2 else -1 - i
