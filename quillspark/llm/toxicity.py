@@ -1,8 +1,12 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-Examples are a bounded sample of labelled texts. Terms are words and word
-beginnings (which catch inflected forms) whose presence depends on the label.
-The examples' TF-IDF vectors form an inverted index in blocks; with each term's
+Examples are a bounded sample of labelled texts. Terms are all their words and
+word beginnings (which catch inflected forms). A term's TF-IDF weight is
+multiplied by how unevenly the labels share it, so that a rare insult is not
+drowned by the subject of a text, but every term counts.
+
+The examples' vectors form an inverted index. Rare terms are summed from their
+postings. Frequent terms lie in dense blocks of examples; with each term's
 largest weight per block, whole blocks are skipped once they cannot hold a
 nearer example, so the nearest ones found are exact. They vote with their
 similarity, and are returned as evidence.
@@ -23,15 +27,17 @@ from .hashing import SMALL_CHUNK_BYTES, chunks, gram_hashes, split_words
 
 # Labelled texts used per class at most, on average: the sample is drawn by a hash of the id.
 EXAMPLES_PER_CLASS = 4_000
-# Terms kept, and the least log-likelihood ratio between a term and the label.
-MAX_TERMS = 4_096
-LEAST_RATIO = 30.0
-# A term must also be this many times as common in one class as in the other: in a large sample, common
-# words pass the test above by small differences that say nothing about a single text.
-LEAST_LIFT = 5.0
 NEIGHBOURS = 15
-BLOCK_DOCS = 64
+BLOCK_DOCS = 128
+# The most frequent terms, whose weights lie in dense blocks.
+DENSE_TERMS = 2_048
+# Blocks that are compared with every text before any is skipped.
+FIRST_BLOCKS = 2
+# Sums and postings that are held at once when texts are compared.
+SUMS_AT_ONCE = 4_000_000
 PREFIXES = (4, 5, 6)
+# Added to the label part of every term's weight, so that terms that both classes share alike count too.
+LEAST_LIFT = 0.1
 # Weight of the share of toxic texts overall against one neighbour's vote.
 PRIOR_WEIGHT = 0.5
 
@@ -41,14 +47,19 @@ _SEPARATORS[128:] = False
 
 
 class Examples(NamedTuple):
-    """Labelled vectors as an inverted index; sizes depend on the settings alone."""
+    """Labelled vectors as an inverted index; its size depends on the number of examples and their length.
+
+    ``terms`` are sorted fingerprints, ``numbers`` their places by falling
+    frequency, by which ``weights`` and ``offsets`` (into ``docs`` and
+    ``values``) go.
+    """
 
     terms: np.ndarray
-    idf: np.ndarray
-    term_offsets: np.ndarray
-    docs: np.ndarray
+    numbers: np.ndarray
     weights: np.ndarray
-    block_max: np.ndarray
+    offsets: np.ndarray
+    docs: np.ndarray
+    values: np.ndarray
     doc_ids: np.ndarray
     toxic: np.ndarray
     votes: np.ndarray
@@ -61,8 +72,10 @@ def _terms(texts: list[str | None]) -> Iterator[tuple[int, int, np.ndarray, np.n
     for lo, hi in chunks(texts, SMALL_CHUNK_BYTES):
         words = split_words(texts[lo:hi], lower=True, separators=_SEPARATORS, prefix_bytes=PREFIXES)
         own = np.repeat(np.arange(hi - lo), np.diff(words.offsets))
-        term = np.concatenate([words.hashes, *words.prefixes])
-        doc = np.tile(own, 1 + len(PREFIXES))
+        # a word shorter than a beginning has none of that length
+        fits = [words.end - words.begin >= n for n in PREFIXES]
+        term = np.concatenate([words.hashes, *(p[f] for p, f in zip(words.prefixes, fits))])
+        doc = np.concatenate([own, *(own[f] for f in fits)])
         yield lo, hi, doc, term
 
 
@@ -73,8 +86,7 @@ def _distinct(doc: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return doc[first], term[first], np.diff(np.append(first, len(doc)))
 
 
-def fit_examples(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES_PER_CLASS, max_terms: int = MAX_TERMS,
-                 least_ratio: float = LEAST_RATIO) -> Examples:
+def fit_examples(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES_PER_CLASS) -> Examples:
     """Draw the examples and index them.
 
     ``labels`` has (doc_id, toxic) with toxic 1 or 0; rows with null in either
@@ -106,118 +118,153 @@ def fit_examples(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES_P
     texts = texts.groupBy("smallest", "toxic").agg(F.min_by(F.struct("doc_id", "text"), "doc_id").alias("t")).select("t.*", "toxic")
     texts = saved(texts)
 
-    def presence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            toxic = batch["toxic"].to_numpy()
-            for lo, _, doc, term in _terms(batch["text"].tolist()):
-                doc, term, _ = _distinct(doc, term)
-                unique, inverse = np.unique(term, return_inverse=True)
-                yield pd.DataFrame({"term": unique.view(np.int64), "in_toxic": np.bincount(inverse, toxic[lo + doc], len(unique)),
-                                    "in_all": np.bincount(inverse, minlength=len(unique))})
-
-    sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
-    n1, n0 = sizes.get(1, 0), sizes.get(0, 0)
-    a, n = F.col("in_toxic"), F.col("in_all")
-    part = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
-    total = float(max(1, n1 + n0))
-    ratio = 2 * (part(a, n * n1 / total) + part(n - a, n * n0 / total)
-                 + part(n1 - a, (total - n) * n1 / total) + part(n0 - (n - a), (total - n) * n0 / total))
-    in_1, in_0 = a / F.lit(float(max(1, n1))), (n - a) / F.lit(float(max(1, n0)))
-    found = (texts.mapInPandas(presence, "term long, in_toxic double, in_all double").groupBy("term")
-             .agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_all").alias("in_all"))
-             .where("in_all >= 4").withColumn("ratio", ratio).where(F.col("ratio") >= least_ratio)
-             .where(F.greatest(in_1, in_0) >= LEAST_LIFT * F.least(in_1, in_0))
-             .orderBy(F.desc("ratio"), "term").limit(max_terms).toPandas())
-    terms = found["term"].to_numpy(dtype=np.int64).view(np.uint64)
-    order = np.argsort(terms)
-    terms, idf = terms[order], np.log(1 + total / found["in_all"].to_numpy(dtype=float)[order])
-
-    def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for lo, hi, doc, term, weight in _vectors(batch["text"].tolist(), terms, idf):
+            for lo, hi, doc, term in _terms(batch["text"].tolist()):
+                doc, term, count = _distinct(doc, term)
                 cuts = np.searchsorted(doc, np.arange(hi - lo + 1))
                 yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[lo:hi], "toxic": batch["toxic"].to_numpy()[lo:hi],
-                                    "terms": [term[a:b].tolist() for a, b in zip(cuts[:-1], cuts[1:])],
-                                    "weights": [weight[a:b].tolist() for a, b in zip(cuts[:-1], cuts[1:])]})
-
-    rows = texts.mapInPandas(vectors, "doc_id long, toxic int, terms array<int>, weights array<double>").orderBy("doc_id").collect()
+                                    "terms": [term[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])],
+                                    "counts": [count[a:b].astype(np.int32).tobytes() for a, b in zip(cuts[:-1], cuts[1:])]})
+
+    # Row by row into flat buffers, so that the driver never holds the examples twice.
+    kept, silent, lengths, term_bytes, count_bytes = [], [], [], bytearray(), bytearray()
+    for r in texts.mapInPandas(counted, "doc_id long, toxic int, terms binary, counts binary").orderBy("doc_id").toLocalIterator():
+        if r["terms"]:
+            kept.append((r["doc_id"], r["toxic"]))
+            lengths.append(len(r["terms"]) // 8)
+            term_bytes += r["terms"]
+            count_bytes += r["counts"]
+        else:
+            silent.append(r["toxic"])
     vote = {t: 1 / share[t] for t in share}
-    silent = [r for r in rows if not r["terms"]]
-    silent_votes = [sum(vote[t] for r in silent if r["toxic"] == t) for t in (0, 1)]
-    rows = sorted((r for r in rows if r["terms"]), key=lambda r: (r["terms"], r["doc_id"]))
-    doc = np.repeat(np.arange(len(rows)), [len(r["terms"]) for r in rows]).astype(np.int64)
-    term = np.array([t for r in rows for t in r["terms"]], dtype=np.int64)
-    weight = np.array([w for r in rows for w in r["weights"]], dtype=float)
-    block_max = np.zeros((len(terms), len(rows) // BLOCK_DOCS + 1))
-    np.maximum.at(block_max, (term, doc // BLOCK_DOCS), weight)
+    silent_votes = [sum(vote[t] for s in silent if s == t) for t in (0, 1)]
+    ids, toxic = np.array([i for i, _ in kept], dtype=np.int64), np.array([t for _, t in kept], dtype=float)
+    doc = np.repeat(np.arange(len(kept), dtype=np.int32), lengths)
+    value = np.log(np.frombuffer(count_bytes, dtype=np.int32), dtype=np.float32) + np.float32(1)
+    all_terms = np.frombuffer(term_bytes, dtype=np.uint64)
+    terms = np.unique(all_terms)
+    term = np.searchsorted(terms, all_terms).astype(np.int32)
+    del all_terms, term_bytes, count_bytes
+
+    in_all = np.bincount(term, minlength=len(terms))
+    numbers = np.empty(len(terms), dtype=np.int32)
+    numbers[np.argsort(-in_all, kind="stable")] = np.arange(len(terms))
+    term, in_all = numbers[term], -np.sort(-in_all)
+    in_toxic = np.bincount(term, toxic[doc], len(terms))
+    n1 = toxic.sum()
+    lift = np.log((in_toxic + 0.5) / (n1 + 1)) - np.log((in_all - in_toxic + 0.5) / (len(toxic) - n1 + 1))
+    weights = (np.log(1 + len(toxic) / in_all) * (np.abs(lift) + LEAST_LIFT)).astype(np.float32)
+    value *= weights[term]
+    value /= np.sqrt(np.bincount(doc, value ** 2, len(toxic)))[doc]
+
+    # Examples with the same frequent terms, such as those of one language, lie together: blocks then differ.
+    starts = np.searchsorted(doc, np.arange(len(toxic) + 1))
+    place = np.array(sorted(range(len(toxic)), key=lambda i: np.sort(term[starts[i]:starts[i + 1]])[:64].tolist()), dtype=np.int64)
+    moved = np.empty(len(toxic), dtype=np.min_scalar_type(max(len(toxic), 1)))
+    moved[place] = np.arange(len(toxic))
+    doc = moved[doc]
     by_term = np.lexsort((doc, term))
-    return Examples(terms, idf, np.searchsorted(term[by_term], np.arange(len(terms) + 1)), doc[by_term], weight[by_term], block_max,
-                    np.array([r["doc_id"] for r in rows], dtype=np.int64), np.array([r["toxic"] for r in rows], dtype=float),
-                    np.array([vote[r["toxic"]] for r in rows], dtype=float), base_rate,
+    return Examples(terms, numbers, weights, np.append(0, np.cumsum(in_all)), doc[by_term], value[by_term], ids[place], toxic[place],
+                    np.array([vote[t] for t in toxic[place]], dtype=float), base_rate,
                     (silent_votes[1] + base_rate) / (sum(silent_votes) + 1))
 
 
-def _vectors(texts: list[str | None], terms: np.ndarray, idf: np.ndarray):
-    """Unit TF-IDF vectors over the chosen terms: (first, last + 1, text number, term number, weight) per chunk."""
+def _vectors(texts: list[str | None], examples: Examples) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Unit vectors over the examples' terms: (first, last + 1, text number, term number, weight) per chunk."""
+    terms = examples.terms
     for lo, hi, doc, term in _terms(texts):
         at = np.minimum(np.searchsorted(terms, term), max(len(terms) - 1, 0))
         known = terms[at] == term if len(terms) else np.zeros(len(term), dtype=bool)
-        doc, at, count = _distinct(doc[known], at[known])
-        weight = (1 + np.log(count)) * idf[at] if len(at) else np.empty(0)
+        doc, number, count = _distinct(doc[known], examples.numbers[at[known]] if len(terms) else at[known])
+        weight = (1 + np.log(count)) * examples.weights[number] if len(number) else np.empty(0)
         norm = np.sqrt(np.bincount(doc, weight ** 2, hi - lo))
-        yield lo, hi, doc, at, weight / norm[doc]
-
-
-def nearest(examples: Examples, term: np.ndarray, weight: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-    """The k examples with the largest cosine, ties to the smaller number, and their cosines."""
-    bound = weight @ examples.block_max[term]
-    order = np.argsort(-bound, kind="stable")
-    postings = [(examples.docs[a:b], examples.weights[a:b] * w) for a, b, w in
-                zip(examples.term_offsets[term], examples.term_offsets[term + 1], weight)]
-    best, scores = np.empty(0, dtype=np.int64), np.empty(0)
-    step, done = 4, 0
-    while done < len(order) and bound[order[done]] > 0 and (len(best) < k or bound[order[done]] >= scores[-1] - 1e-12):
-        blocks = np.sort(order[done:done + step])
-        done, step = done + step, step * 2
-        place = np.full(examples.block_max.shape[1], -1)
-        place[blocks] = np.arange(len(blocks))
-        sums = np.zeros(len(blocks) * BLOCK_DOCS)
-        for docs, weights in postings:
-            at = place[docs // BLOCK_DOCS]
-            inside = at >= 0
-            sums[at[inside] * BLOCK_DOCS + docs[inside] % BLOCK_DOCS] += weights[inside]
-        hit = np.flatnonzero(sums)
-        best = np.concatenate([best, blocks[hit // BLOCK_DOCS] * BLOCK_DOCS + hit % BLOCK_DOCS])
-        scores = np.concatenate([scores, sums[hit]])
-        top = np.lexsort((best, -np.round(scores, 12)))[:k]
-        best, scores = best[top], scores[top]
-    return best, scores
+        yield lo, hi, doc, number, (weight / norm[doc]).astype(np.float32)
+
+
+class Index:
+    """Finds the nearest examples of many texts at once."""
+
+    def __init__(self, examples: Examples):
+        self.examples = examples
+        self.n_dense = min(DENSE_TERMS, len(examples.terms))
+        self.n_blocks = len(examples.doc_ids) // BLOCK_DOCS + 1
+        last = examples.offsets[self.n_dense]
+        doc = examples.docs[:last].astype(np.int64)
+        self.dense = np.zeros((self.n_blocks, self.n_dense, BLOCK_DOCS), dtype=np.float32)
+        self.dense[doc // BLOCK_DOCS, np.repeat(np.arange(self.n_dense), np.diff(examples.offsets[:self.n_dense + 1])),
+                   doc % BLOCK_DOCS] = examples.values[:last]
+        self.block_max = np.ascontiguousarray(self.dense.max(axis=2).T)
+
+    def nearest(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, k: int = NEIGHBOURS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(text number, its k examples with the largest cosine, their cosines) for each text that has terms.
+
+        Cosines are rounded to five decimals; ties go to the smaller example.
+        """
+        offsets = self.examples.offsets
+        length = np.where(term < self.n_dense, 0, offsets[term + 1] - offsets[term])
+        new = np.diff(text, prepend=-1) != 0
+        first, names = np.flatnonzero(new), text[new]
+        group = np.cumsum(np.add.reduceat(length, first) + self.n_blocks * BLOCK_DOCS) // SUMS_AT_ONCE if len(first) else first
+        cuts = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(first))
+        first = np.append(first, len(text))
+        own = np.cumsum(new) - 1
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            part = slice(first[a], first[b])
+            best, cosines = self._compare(own[part] - a, term[part], weight[part], length[part], b - a, k)
+            for i in range(b - a):
+                found = cosines[i] > 0
+                yield int(names[a + i]), best[i][found], cosines[i][found]
+
+    def _compare(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, length: np.ndarray, n: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        n_docs = self.n_blocks * BLOCK_DOCS
+        at = np.arange(length.sum()) + np.repeat(self.examples.offsets[term] - np.cumsum(length) + length, length)
+        sums = np.bincount(np.repeat(text * n_docs, length) + self.examples.docs[at], self.examples.values[at] * np.repeat(weight, length),
+                           n * n_docs).astype(np.float32).reshape(n, self.n_blocks, BLOCK_DOCS)
+        frequent = term < self.n_dense
+        query = np.zeros((n, self.n_dense), dtype=np.float32)
+        query[text[frequent], term[frequent]] = weight[frequent]
+        bound = query @ self.block_max + sums.max(axis=2)
+
+        def add(wanted: np.ndarray) -> None:
+            for block in np.flatnonzero(wanted.any(axis=0)):
+                some = np.flatnonzero(wanted[:, block])
+                sums[some, block] += query[some] @ self.dense[block]
+
+        done = np.zeros(bound.shape, dtype=bool)
+        np.put_along_axis(done, np.argsort(-bound, axis=1)[:, :FIRST_BLOCKS], True, axis=1)
+        add(done)
+        k = min(k, n_docs)
+        least = np.partition(np.where(done[:, :, None], sums, 0).reshape(n, -1), n_docs - k, axis=1)[:, n_docs - k]
+        rest = ~done & (bound >= least[:, None] - 1e-5)
+        add(rest)
+        sums[~(done | rest)] = 0
+        # one whole number for cosine and place, so that ties are settled
+        key = np.rint(sums.reshape(n, -1) * 1e5).astype(np.int64) * n_docs + np.arange(n_docs - 1, -1, -1)
+        top = -np.sort(-np.partition(key, n_docs - k, axis=1)[:, n_docs - k:], axis=1)
+        return n_docs - 1 - top % n_docs, top // n_docs / 1e5
 
 
 def toxicity(examples: Examples, k: int = NEIGHBOURS) -> Callable[[Column | str], Column]:
     """A column function: text to struct<score, neighbours, similarities>.
 
     ``score`` is from 0 to 1: the similarity-weighted share of toxic votes,
-    drawn towards the overall share when little is near. A text without any
-    chosen term, such as a null or empty one, gets the share of toxic texts
-    among labelled texts like it, and no neighbours.
+    drawn towards the overall share when little is near. A text that shares no
+    term with any example, such as a null or empty one, gets the share of toxic
+    texts among labelled texts without words, and no neighbours.
     """
-    def score(texts: pd.Series) -> pd.DataFrame:
-        n = len(texts)
-        scores = np.full(n, examples.silent_rate)
-        ids: list[list[int]] = [[] for _ in range(n)]
-        similarities: list[list[float]] = [[] for _ in range(n)]
-        for lo, _, doc, term, weight in _vectors(texts.tolist(), examples.terms, examples.idf):
-            for d, a, b in zip(*_runs(doc)):
-                best, near = nearest(examples, term[a:b], weight[a:b], k)
-                votes = near * examples.votes[best]
-                scores[lo + d] = ((votes * examples.toxic[best]).sum() + PRIOR_WEIGHT * examples.base_rate) / (votes.sum() + PRIOR_WEIGHT)
-                ids[lo + d], similarities[lo + d] = examples.doc_ids[best].tolist(), near.tolist()
-        return pd.DataFrame({"score": scores, "neighbours": ids, "similarities": similarities})
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        index = Index(examples)
+        for texts in batches:
+            n = len(texts)
+            scores = np.full(n, examples.silent_rate)
+            ids: list[list[int]] = [[] for _ in range(n)]
+            similarities: list[list[float]] = [[] for _ in range(n)]
+            for lo, _, text, term, weight in _vectors(texts.tolist(), examples):
+                for i, best, near in index.nearest(text, term, weight, k):
+                    votes = near * examples.votes[best]
+                    scores[lo + i] = ((votes * examples.toxic[best]).sum() + PRIOR_WEIGHT * examples.base_rate) / (votes.sum() + PRIOR_WEIGHT)
+                    ids[lo + i], similarities[lo + i] = examples.doc_ids[best].tolist(), near.tolist()
+            yield pd.DataFrame({"score": scores, "neighbours": ids, "similarities": similarities})
 
     return F.pandas_udf(score, "score double, neighbours array<long>, similarities array<double>")
-
-
-def _runs(values: np.ndarray) -> tuple[list[int], list[int], list[int]]:
-    first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.empty(0, dtype=int)
-    return values[first].tolist(), first.tolist(), np.append(first[1:], len(values)).tolist() if len(first) else []

@@ -180,6 +180,32 @@ def test_toxic_words_are_learnt_and_explained(spark, empty):
     assert all(0 <= r.s <= 1 for r in table.select(none("text")["score"].alias("s")).collect())
 
 
+def test_texts_are_compared_by_all_their_words(spark, monkeypatch):
+    """Made-up labels: each invented insult stands in two toxic texts only."""
+    monkeypatch.setattr(toxicity, "DENSE_TERMS", 150)
+    monkeypatch.setattr(toxicity, "BLOCK_DOCS", 16)
+    rng = random.Random(4)
+    words = [f"{a}{b}" for a in ("mora", "tel", "un", "skirven") for b in "abcdefghijklmnopqrstuvwxyz"]
+    rows = [(i, " ".join([*rng.choices(words, k=25), *([f"{'zxqvwjkyhp'[i // 2]}orgle"] if i < 20 else [])]), int(i < 20)) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    examples = toxicity.fit_examples(table.drop("toxic"), table.select("doc_id", "toxic"))
+    asked = [" ".join([*rng.choices(words, k=12), f"{c}orgle"]) for c in "zxqvwjkyhp"] + [" ".join(rng.choices(words, k=40)) for _ in range(20)]
+
+    vectors = np.zeros((len(examples.doc_ids), len(examples.terms)))
+    vectors[examples.docs, np.repeat(np.arange(len(examples.terms)), np.diff(examples.offsets))] = examples.values
+    assert np.allclose((vectors ** 2).sum(axis=1), 1, atol=1e-5)
+    index, seen = toxicity.Index(examples), 0
+    for lo, _, text, term, weight in toxicity._vectors(asked, examples):
+        for i, best, near in index.nearest(text, term, weight):
+            own = text == i
+            want = vectors[:, term[own]] @ weight[own]
+            assert np.allclose(near, np.sort(want)[::-1][:15], atol=2e-5) and np.allclose(want[best], near, atol=2e-5)
+            if lo + i < 10:
+                assert set(examples.doc_ids[best[:2]]) == {2 * (lo + i), 2 * (lo + i) + 1}
+            seen += 1
+    assert seen == len(asked)
+
+
 def test_nearest_vectors_by_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = np.repeat(rng.normal(size=(150, 8)), 2, axis=0)
