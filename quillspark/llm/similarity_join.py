@@ -39,6 +39,10 @@ THRESHOLD = (80, 100)
 BLOCK_BYTES = 40_000_000
 # N-grams of the documents in one block of a group; a task compares two blocks.
 GROUP_GRAMS = 600_000
+# Documents in one block of a group: memory grows with the square of their number, however short they are.
+GROUP_MEMBERS = 2_000
+# Rows of the overlap matrix that are judged at once.
+ROWS_AT_ONCE = 256
 # Columns of the incidence matrix that are counted at once.
 FRAGMENT_COLUMNS = 2_048
 
@@ -145,11 +149,6 @@ def _links(grams: np.ndarray, offsets: np.ndarray, side: np.ndarray, threshold:
         present = np.zeros((n, min(FRAGMENT_COLUMNS, n_columns - k * FRAGMENT_COLUMNS)), dtype=np.float32)
         present[row[a:b], column[a:b] - k * FRAGMENT_COLUMNS] = 1
         overlap += present @ present.T
-    overlap = np.rint(overlap).astype(np.int64)
-    similar = overlap * (one + t) >= t * (sizes[:, None] + sizes[None, :])
-    if side.min() != side.max():
-        similar &= side[:, None] != side[None, :]
-    i, j = np.nonzero(np.triu(similar, 1))
     parent = list(range(n))
 
     def root(x: int) -> int:
@@ -159,11 +158,17 @@ def _links(grams: np.ndarray, offsets: np.ndarray, side: np.ndarray, threshold:
         return x
 
     kept = []
-    for a, b in zip(i.tolist(), j.tolist()):
-        ra, rb = root(a), root(b)
-        if ra != rb:
-            parent[max(ra, rb)] = min(ra, rb)
-            kept.append((a, b))
+    for top in range(0, n, ROWS_AT_ONCE):
+        rows = slice(top, top + ROWS_AT_ONCE)
+        similar = np.rint(overlap[rows]).astype(np.int64) * (one + t) >= t * (sizes[rows, None] + sizes[None, :])
+        if side.min() != side.max():
+            similar &= side[rows, None] != side[None, :]
+        i, j = np.nonzero(np.triu(similar, top + 1))
+        for a, b in zip((i + top).tolist(), j.tolist()):
+            ra, rb = root(a), root(b)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+                kept.append((a, b))
     return np.array(kept, dtype=np.int64).reshape(-1, 2)
 
 
@@ -188,9 +193,16 @@ def document_classes(docs: DataFrame, n: int = SHINGLE_WORDS) -> DataFrame:
     return sets.join(first, keys, "left").select("doc_id", "n_shingles", "class_id", "h1")
 
 
+def group_blocks(members: DataFrame, group_grams: int = GROUP_GRAMS, group_members: int = GROUP_MEMBERS) -> DataFrame:
+    """(leader, grams, n_blocks) of each group of (leader, doc_id, n_shingles) with two members or more."""
+    return (members.groupBy("leader").agg(F.sum("n_shingles").alias("grams"), F.count("*").alias("members")).where("members > 1")
+            .select("leader", "grams", F.ceil(F.greatest(F.col("grams") / group_grams, F.col("members") / group_members))
+                    .cast("int").alias("n_blocks")))
+
+
 def similar_links(docs: DataFrame, classes: DataFrame, n: int = SHINGLE_WORDS,
                   threshold: tuple[int, int] = THRESHOLD, block_bytes: int = BLOCK_BYTES,
-                  group_grams: int = GROUP_GRAMS) -> DataFrame:
+                  group_grams: int = GROUP_GRAMS, group_members: int = GROUP_MEMBERS) -> DataFrame:
     """Links (a, b) between class representatives that connect all similar documents."""
     docs = docs.select("doc_id", "text").where("text is not null")
     n_blocks = block_count(text_bytes(docs), block_bytes)
@@ -233,11 +245,12 @@ def similar_links(docs: DataFrame, classes: DataFrame, n: int = SHINGLE_WORDS,
     met = by_block(cells, n_blocks, "block", "first_id").mapInPandas(meet, "leader long, h1 long").distinct()
     first = classes.where("doc_id = class_id").select("h1", "doc_id", "n_shingles")
     members = saved(met.join(first, "h1").drop("h1"))
-    blocks = (members.groupBy("leader").agg(F.sum("n_shingles").alias("grams"), F.count("*").alias("members"))
-              .where("members > 1").select("leader", F.ceil(F.col("grams") / group_grams).cast("int").alias("n_blocks")))
+    blocks = group_blocks(members, group_grams, group_members)
+    # Every document goes to as many tasks as its group has blocks.
+    dealt_bytes = blocks.agg(F.sum(F.col("grams") * F.col("n_blocks") * 8)).first()[0] or 0
     # Row i and column i of the triangle of block pairs need block i.
     own = F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")).cast("int")
-    tasks = (members.join(blocks, "leader").withColumn("own", own)
+    tasks = (members.join(blocks.drop("grams"), "leader").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
              .groupBy("doc_id").agg(F.collect_list(F.struct(
                  F.col("leader"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
@@ -263,11 +276,12 @@ def similar_links(docs: DataFrame, classes: DataFrame, n: int = SHINGLE_WORDS,
                 yield pd.DataFrame({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
 
     dealt = docs.join(tasks, "doc_id").mapInPandas(deal, "task string, doc_id long, own int, grams binary")
-    return by_block(dealt, n_blocks, "task", "doc_id").mapInPandas(compare, "a long, b long")
+    return by_block(dealt, max(n_blocks, block_count(dealt_bytes, block_bytes)), "task", "doc_id").mapInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, threshold: tuple[int, int] = THRESHOLD,
-                    block_bytes: int = BLOCK_BYTES, group_grams: int = GROUP_GRAMS) -> DataFrame:
+                    block_bytes: int = BLOCK_BYTES, group_grams: int = GROUP_GRAMS,
+                    group_members: int = GROUP_MEMBERS) -> DataFrame:
     """Groups of documents that are linked by similar n-gram sets.
 
     Two documents link when their Jaccard similarity is at least ``threshold``
@@ -277,7 +291,7 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, threshold: tuple[in
     be unique.
     """
     classes = saved(document_classes(docs, n))
-    links = similar_links(docs, classes, n, threshold, block_bytes, group_grams)
+    links = similar_links(docs, classes, n, threshold, block_bytes, group_grams, group_members)
     found = connected_components(links).withColumnRenamed("id", "class_id")
     return (classes.join(found, "class_id", "left")
             .select("doc_id", "n_shingles", "class_id", F.coalesce("component_id", "class_id", "doc_id").alias("component_id")))

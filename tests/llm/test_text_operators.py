@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import collections
+import itertools
 import random
 import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quillspark.llm import bpe, language_model, phrase_index, shards, similarity_join, substring_dedup, token_counts, token_files, toxicity, vector_search
 from quillspark.llm.components import connected_components
@@ -78,6 +80,23 @@ def test_near_duplicates_equal_brute_force(docs, empty, n, threshold, group_gram
     assert similarity_join.near_duplicates(empty).count() == 0
 
 
+def test_many_short_notices_are_compared_in_small_blocks(spark):
+    """Notices with the same opening words and another number: few n-grams, but many members in one group."""
+    members = spark.range(5_000).select(F.lit(1).alias("leader"), F.col("id").alias("doc_id"), F.lit(5).alias("n_shingles"))
+    assert [r.n_blocks for r in similarity_join.group_blocks(members).collect()] == [3]
+
+    notices = [f"the office is closed today because of notice number {i % 90} {'until further word ' * (i % 3)}".split() for i in range(120)]
+    sets = [{tuple(w[k:k + 4]) for k in range(len(w) - 3)} for w in notices]
+    group = list(range(len(sets)))
+    for _ in range(3):
+        for a, b in itertools.product(range(len(sets)), repeat=2):
+            if 10 * len(sets[a] & sets[b]) >= 7 * len(sets[a] | sets[b]):
+                group[a] = group[b] = min(group[a], group[b])
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(notices)], "doc_id long, text string")
+    got = similarity_join.near_duplicates(table, 4, (70, 100), group_members=25).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     got = {r.id: r.component_id for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
