@@ -38,6 +38,8 @@ STEP = 0.45
 BLOCK_BYTES = 12_000_000
 END = np.uint64(0x5DEECE66D)
 TOKENS_AT_ONCE = 50_000
+# Distinct words that a task holds before it passes their counts on.
+HELD_WORDS = 1_500_000
 
 
 class Model(NamedTuple):
@@ -139,13 +141,14 @@ def fit(docs: DataFrame, block_bytes: int = BLOCK_BYTES, updates: int = UPDATES)
                 for steps in (1, 2):
                     before = _before(short, offsets, steps, 0)
                     around += np.bincount(form * CONTEXTS + before, minlength=FORMS * CONTEXTS).reshape(FORMS, CONTEXTS)
-                if sum(len(w) for w, _ in held) > 3_000_000:
+                if sum(len(w) for w, _ in held) > 2 * HELD_WORDS:
                     held = [merged()]
-                    if len(held[0][0]) > 1_500_000:
+                    if len(held[0][0]) > HELD_WORDS:
                         yield cells()
                         held = []
         if held:
             yield cells()
+        if size.any():
             yield pd.DataFrame({"block": [-1], "words": b"", "counts": b"",
                                 "forms": [np.concatenate([around.reshape(-1), size]).tobytes()]})
 

@@ -242,6 +242,12 @@ def test_nearest_vectors_by_brute_force(spark):
     assert vector_search.search(usable.limit(0), usable.limit(0)).count() == 0
 
 
+def test_language_model_keeps_form_counts_when_words_are_passed_on(docs, monkeypatch):
+    monkeypatch.setattr(language_model, "HELD_WORDS", 0)
+    model, _ = language_model.fit(docs, updates=1)
+    assert model.mass.sum() == model.n_tokens > 0
+
+
 def test_language_model_counts_and_beats_them(spark, docs, empty):
     """Made-up language: every word is followed by one of two others, so context should help."""
     rng = random.Random(2)
