@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quillspark.sources.reports import shared_dir
 from quillspark.sources.tables import read_table
 
-from . import bpe, language_model, phrase_index, shards, similarity_join, substring_dedup, token_counts, token_files, toxicity, vector_search
+from . import bpe, language_model, minhash_dedup, phrase_index, shards, similarity_join, substring_dedup, token_counts, token_files, toxicity, vector_search
 from .tokenizer_files import tokenizer_path
 
 TOKEN_LIMIT = 1024
@@ -47,6 +47,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", "n_shingles", "component_id", "class_id"))
 
 
+def minhash_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents linked by a Jaccard similarity of at least 0.85 on 3-word shingles, and the one of each group to keep."""
+    return minhash_dedup.near_duplicates(_documents(spark, data_dir), n=3, threshold=(85, 100))
+
+
 def token_counts_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, through a fresh cache, and whether it exceeds a context of 1,024 tokens."""
     counts = token_counts.count_tokens(_documents(spark, data_dir), tokenizer_path("byte_bpe_50k.json"),
