@@ -103,6 +103,13 @@ def unit_length_long(counts: DataFrame) -> DataFrame:
     return counts.select("passage_id", "term_idx", (F.col("count") / norm).alias("weight"))
 
 
+def gram_matrix(vectors: DataFrame, column: str, size: int):
+    """Inner products of every two columns of a vector column, as a NumPy array; summed on the executors in one pass."""
+    from pyspark.mllib.linalg.distributed import RowMatrix
+    from pyspark.mllib.util import MLUtils
+    return RowMatrix(MLUtils.convertVectorColumnsFromML(vectors.select(column), column), 0, size).computeGramianMatrix().toArray()
+
+
 def component_signs(loadings) -> list[float]:
     """+1 or -1 per component (column) so that its largest-magnitude loading is positive.
 

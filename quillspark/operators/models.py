@@ -14,7 +14,6 @@ import json
 import time
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import Normalizer
@@ -36,6 +35,19 @@ MAX_CLASSES = 100_000
 # partitions pays that overhead for nothing; a large one keeps its partitions.
 ROWS_PER_FIT_PARTITION = 250
 
+# Value ranges per term that a tree chooses its thresholds from. A node's statistics hold
+# labels x terms x ranges numbers, and a term takes few distinct counts.
+TREE_BINS = 8
+
+# Training rows per label that a classifier is fitted on; the vocabulary always comes from
+# all rows. A solver passes over its rows a hundred times, and gains nothing from the millionth
+# passage of one author.
+ROWS_PER_LABEL = 20_000
+SHARE_BUCKETS = 1_000_000
+
+# A term for texts without any: no tokeniser leaves a line break in a token.
+NO_TERM = "\n"
+
 # Levels in which executors merge their gradients (each labels x terms numbers)
 # before the driver adds up the rest.
 AGGREGATION_DEPTH = 4
@@ -55,7 +67,7 @@ def logistic(max_iter: int = 100, reg_param: float = 0.0, tol: float = 1e-6,
                               aggregationDepth=AGGREGATION_DEPTH)
 
 
-def tree(max_depth: int = 5, seed: int = 100) -> DecisionTreeClassifier:
+def tree(max_depth: int = 5, seed: int = 100, max_bins: int = TREE_BINS) -> DecisionTreeClassifier:
     """Classification decision tree on the same features.
 
     Node ids are cached with the data (and checkpointed to the session's
@@ -64,16 +76,20 @@ def tree(max_depth: int = 5, seed: int = 100) -> DecisionTreeClassifier:
     statistics budget lets each pass split more nodes at once.
     """
     return DecisionTreeClassifier(featuresCol="features", labelCol="label_idx",
-                                  maxDepth=max_depth, seed=seed, maxMemoryInMB=512,
+                                  maxDepth=max_depth, seed=seed, maxMemoryInMB=512, maxBins=max_bins,
                                   cacheNodeIds=True, checkpointInterval=10)
 
 
 @dataclass
 class FittedModel:
-    """A fitted classifier with everything needed to score and explain it."""
+    """A fitted classifier with everything needed to score and explain it.
+
+    Fitted on texts without a single term, it predicts the most common training label;
+    fitted on no labelled row (``pipeline`` None), it predicts null.
+    """
 
     name: str
-    pipeline: PipelineModel
+    pipeline: PipelineModel | None
     labels: list[int]
     terms: list[str]
     config: FeatureConfig
@@ -89,7 +105,8 @@ class FittedModel:
         """Save the pipeline and the label list under ``path`` (overwriting)."""
         from pyspark.sql import SparkSession
         spark = SparkSession.getActiveSession()
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
+        if self.pipeline is not None:
+            self.pipeline.write().overwrite().save(f"{path}/pipeline")
         meta = {"name": self.name, "labels": self.labels, "config": self.config.__dict__}
         (spark.createDataFrame([(json.dumps(meta),)], "meta string")
          .repartition(1).write.mode("overwrite").text(f"{path}/meta"))
@@ -97,8 +114,8 @@ class FittedModel:
     @staticmethod
     def load(spark, path: str) -> "FittedModel":
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-        pipeline = PipelineModel.load(f"{path}/pipeline")
-        terms = list(pipeline.stages[0].vocabulary)
+        pipeline = PipelineModel.load(f"{path}/pipeline") if meta["labels"] else None
+        terms = [t for t in pipeline.stages[0].vocabulary if t != NO_TERM] if pipeline else []
         return FittedModel(meta["name"], pipeline, [int(x) for x in meta["labels"]], terms,
                            FeatureConfig(**meta["config"]))
 
@@ -118,44 +135,53 @@ def index_labels(df: DataFrame, labels: list[int], label_col: str = "label") ->
     return df.withColumn("label_idx", (F.array_position(arr, F.col(label_col)) - 1).cast("double"))
 
 
+def bounded_rows(train: DataFrame, counts: dict[int, int], rows_per_label: int) -> DataFrame:
+    """About ``rows_per_label`` rows of every label that has more (``counts``), chosen by a hash of their tokens."""
+    shares = {label: rows_per_label / n for label, n in counts.items() if n > rows_per_label}
+    if not shares:
+        return train
+    share = F.create_map(*[F.lit(x) for item in shares.items() for x in item])[F.col("label")]
+    return train.where(F.pmod(F.xxhash64("tokens"), F.lit(SHARE_BUCKETS)) < F.coalesce(share, F.lit(1.0)) * SHARE_BUCKETS)
+
+
 def fit_classifier(train: DataFrame, config: FeatureConfig, estimator, name: str,
                    vocabulary: DataFrame | None = None,
-                   terms: list[str] | None = None) -> FittedModel:
+                   terms: list[str] | None = None, rows_per_label: int = ROWS_PER_LABEL) -> FittedModel:
     """Fit vocabulary (unless given) and classifier on labelled training rows.
 
     ``train`` holds (tokens, label), one row per training row, repeats
-    included. It is persisted once for the vocabulary, the label list and the
-    classifier's passes, and released afterwards.
+    included. It is read several times, so persist what is costly to compute.
     """
     start = time.time()
-    cached = train.where(F.col("label").isNotNull()).select("tokens", "label")
-    cached.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if terms is None:
-            if vocabulary is None:
-                vocabulary = fit_vocabulary(cached, config.max_terms)
-            terms = vocabulary_terms(vocabulary)
-        labels = label_list(cached)
-        train = fit_partitioned(cached, cached.count())
-        if not labels:
-            raise ValueError("no labelled training rows to fit on")
-        stages = [count_vectorizer(terms, "tokens", "counts" if config.normalize else "features")]
-        if config.normalize:
-            stages.append(Normalizer(p=2.0, inputCol="counts", outputCol="features"))
-        stages.append(estimator)
-        pipeline = Pipeline(stages=stages).fit(index_labels(train, labels))
-    finally:
-        cached.unpersist()
-    return FittedModel(name, pipeline, labels, terms, config, vocabulary,
-                       fit_seconds=time.time() - start)
+    train = train.where(F.col("label").isNotNull()).select("tokens", "label")
+    found = train.groupBy("label").count().orderBy("label").limit(MAX_CLASSES + 1).collect()
+    if len(found) > MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} distinct labels")
+    counts = {r["label"]: r["count"] for r in found}
+    if not counts:
+        return FittedModel(name, None, [], [], config)
+    if terms is None:
+        if vocabulary is None:
+            vocabulary = fit_vocabulary(train, config.max_terms)
+        terms = vocabulary_terms(vocabulary)
+    stages = [count_vectorizer(terms or [NO_TERM], "tokens", "counts" if config.normalize else "features")]
+    if config.normalize:
+        stages.append(Normalizer(p=2.0, inputCol="counts", outputCol="features"))
+    stages.append(estimator)
+    n_rows = sum(min(n, rows_per_label) for n in counts.values())
+    rows = fit_partitioned(bounded_rows(train, counts, rows_per_label), n_rows)
+    pipeline = Pipeline(stages=stages).fit(index_labels(rows, list(counts)))
+    return FittedModel(name, pipeline, list(counts), terms, config, vocabulary, fit_seconds=time.time() - start)
 
 
 def predict(model: FittedModel, df: DataFrame, keep: tuple[str, ...] | None = None) -> DataFrame:
     """Score rows holding ``tokens``; ``prediction`` is a real label, never a class index."""
+    cols = keep if keep is not None else [c for c in df.columns if c != "tokens"]
+    if model.pipeline is None:
+        return df.select(*cols, F.lit(None).cast("int").alias("prediction"))
     arr = F.array(*[F.lit(x) for x in model.labels])
     scored = model.pipeline.transform(df)
     pred = F.element_at(arr, scored["prediction"].cast("int") + 1).alias("prediction")
-    cols = keep if keep is not None else [c for c in df.columns if c != "tokens"]
     return scored.select(*cols, pred)
 
 
@@ -170,8 +196,8 @@ def accuracy(predictions: DataFrame, by: str = "split") -> DataFrame:
     return every_split(predictions.sparkSession, per)
 
 
-def coefficient_table(model: FittedModel | None) -> DataFrame:
-    """(label, term_idx, term, coefficient) for every class and vocabulary term; no rows without a model.
+def coefficient_table(model: FittedModel) -> DataFrame:
+    """(label, term_idx, term, coefficient) for every class and vocabulary term; no rows without terms.
 
     The matrix is already on the driver (it is the model); it becomes one
     row per class holding its coefficient array, and
@@ -180,7 +206,7 @@ def coefficient_table(model: FittedModel | None) -> DataFrame:
     import pandas as pd
     from pyspark.sql import SparkSession
     spark = SparkSession.getActiveSession()
-    if model is None:
+    if not model.terms:
         return spark.createDataFrame([], "label int, term_idx int, term string, coefficient double")
     mat = model.classifier.coefficientMatrix.toArray()
     per_class = spark.createDataFrame(

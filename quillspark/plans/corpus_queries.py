@@ -251,14 +251,18 @@ def _weights_of(spark: SparkSession, data_dir: str, terms: DataFrame) -> DataFra
     return explain.class_term_weights(label_term_frequencies(spark, data_dir), distinct_labels(spark, data_dir), terms)
 
 
+def _count_weights(spark: SparkSession, data_dir: str) -> explain.CountWeights:
+    return explain.CountWeights(label_term_frequencies(spark, data_dir), distinct_labels(spark, data_dir))
+
+
 def extreme_terms(spark: SparkSession, data_dir: str, k: int = EXTREME_K) -> DataFrame:
     """Per label, the k terms with the largest and the k with the smallest class weights."""
-    return explain.extreme_terms(class_term_weights(spark, data_dir), k)
+    return explain.extreme_count_terms(_count_weights(spark, data_dir), k)
 
 
 def contrast_terms(spark: SparkSession, data_dir: str, k: int = EXTREME_K) -> DataFrame:
     """Per label, the k terms most above and most below their mean weight over all labels."""
-    return explain.contrast_terms(class_term_weights(spark, data_dir), k)
+    return explain.contrast_count_terms(_count_weights(spark, data_dir), k)
 
 
 def frequent_term_coefficients(spark: SparkSession, data_dir: str, k: int = TOP_K_TERMS) -> DataFrame:
@@ -275,7 +279,7 @@ def frequent_term_spread(spark: SparkSession, data_dir: str, k: int = TOP_K_TERM
 
 def most_variable_terms(spark: SparkSession, data_dir: str, k: int = TOP_K_TERMS) -> DataFrame:
     """The k terms whose weights vary most across labels."""
-    return explain.most_variable_terms(class_term_weights(spark, data_dir), k)
+    return explain.largest_spread(_count_weights(spark, data_dir).spread(), k)
 
 
 def frequent_vs_variable_terms(spark: SparkSession, data_dir: str, k: int = TOP_K_TERMS) -> DataFrame:

@@ -16,14 +16,14 @@ from __future__ import annotations
 import time
 from dataclasses import replace
 
+import numpy as np
 from pyspark import StorageLevel
-
-from pyspark.ml.feature import PCA, StandardScaler
+from pyspark.ml.feature import PCA, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillspark.operators import corpus, explain, features, models, stats, trees
+from quillspark.operators import corpus, explain, features, models, ridge, stats, trees
 from quillspark.functions.text import SPLIT_BUCKETS, TEST_FROM_BUCKET, hash_bucket, label_from_author, split_of
 from quillspark.operators.features import FeatureConfig
 from quillspark.sources import reports
@@ -105,27 +105,17 @@ def _evaluate(model: models.FittedModel, rows: DataFrame) -> list:
     return models.accuracy(preds).collect()
 
 
-def _fit_on_words(train: DataFrame, config: FeatureConfig, estimator, name: str) -> models.FittedModel | None:
-    """The fitted model, or None when no training row holds a token."""
-    if train.where(F.size("tokens") > 0).isEmpty():
-        return None
-    return models.fit_classifier(train, config, estimator, name)
-
-
 def classification_run(spark: SparkSession, rows: DataFrame, config: FeatureConfig, estimator,
                        name: str, job: str, extra_lines: list[str] | None = None,
-                       write: bool = True) -> tuple[models.FittedModel | None, DataFrame]:
+                       write: bool = True) -> tuple[models.FittedModel, DataFrame]:
     """Fit on training rows, score both splits, log, and return (model, accuracy table)."""
     start = time.time()
-    toks = tokenized(rows, config)
-    model = _fit_on_words(toks.where(F.col("split") == "train"), config, estimator, name)
-    if model is not None:
+    toks = tokenized(rows, config).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = models.fit_classifier(toks.where(F.col("split") == "train"), config, estimator, name)
         acc = _evaluate(model, toks)
-    else:
-        # Nothing to fit: every row counts as wrong.
-        per = toks.groupBy("split").agg(F.count(F.lit(1)).alias("n_rows"),
-                                        F.lit(0).cast("bigint").alias("n_correct"))
-        acc = stats.every_split(spark, per).collect()
+    finally:
+        toks.unpersist()
     elapsed = time.time() - start
     result = spark.createDataFrame([(r["split"], r["n_rows"], r["n_correct"], r["accuracy"]) for r in acc],
                                    ACCURACY_SCHEMA)
@@ -195,9 +185,9 @@ def cross_validated_lr_run(spark: SparkSession, data_dir: str) -> DataFrame:
         sizes = {r["fold"]: r["count"] for r in toks.groupBy("fold").count().collect()}
         out = []
         for i in range(FOLDS):
-            model = _fit_on_words(toks.where(F.col("fold") != i), MAIN_CONFIG, models.logistic(), "lr_unit")
+            model = models.fit_classifier(toks.where(F.col("fold") != i), MAIN_CONFIG, models.logistic(), "lr_unit")
             held_out, n_rows = toks.where(F.col("fold") == i), sizes.get(i, 0)
-            n_correct = 0 if model is None else models.predict(model, held_out).where("label = prediction").count()
+            n_correct = models.predict(model, held_out).where("label = prediction").count()
             out.append((i, sum(sizes.values()) - n_rows, n_rows, n_correct, n_correct / n_rows if n_rows else None))
     finally:
         toks.unpersist()
@@ -219,24 +209,19 @@ def _most_common(rows: DataFrame, value: str, count: str) -> DataFrame:
 def book_attribution_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the author of whole unseen books: the label predicted for most of a held-out book's passages.
 
-    Every book is wholly a training book or held out, by a hash of its id. When
-    no training passage holds a word, the most common training label is the prediction.
+    Every book is wholly a training book or held out, by a hash of its id.
     """
     start = time.time()
     passages = read_passages(spark, data_dir, ("passage_id", "book_id", "author", "text")).where("book_id is not null")
     rows = corpus.spread(passages).select(
         "passage_id", "book_id", label_from_author(F.col("author")).alias("label"),
-        features.token_column(F.col("text"), MAIN_CONFIG).alias("tokens"))
+        features.token_column(F.col("text"), MAIN_CONFIG).alias("tokens")).persist(StorageLevel.MEMORY_AND_DISK)
     unseen = hash_bucket(F.col("book_id")) >= TEST_FROM_BUCKET
-    train = corpus.labelled(rows.where(~unseen))
-    books = rows.where(unseen).dropDuplicates(["passage_id"])
-    model = _fit_on_words(train, MAIN_CONFIG, models.logistic(), "lr_unit")
-    if model is None:
-        common = train.groupBy("label").count().orderBy(F.desc("count"), "label").first()
-        voted = books.select("book_id", "label", F.lit(common and common["label"]).cast("int").alias("prediction"))
-    else:
-        voted = models.predict(model, books, keep=("book_id", "label"))
-    voted = voted.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = models.fit_classifier(rows.where(~unseen), MAIN_CONFIG, models.logistic(), "lr_unit")
+        voted = reports.saved(models.predict(model, rows.where(unseen).dropDuplicates(["passage_id"]), keep=("book_id", "label")))
+    finally:
+        rows.unpersist()
     result = (voted.groupBy("book_id").agg(F.count(F.lit(1)).alias("n_passages"))
               .join(_most_common(voted, "label", "n_label"), "book_id", "left")
               .join(_most_common(voted, "prediction", "n_votes"), "book_id", "left")
@@ -287,22 +272,24 @@ def tree_node_usage_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_comparison_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """LR on counts, LR on unit-length counts and a depth-30 tree on one split and vocabulary."""
     start = time.time()
-    rows = labelled_rows(spark, data_dir)
-    toks = tokenized(rows, COUNT_CONFIG)
-    vocab = features.fit_vocabulary(toks.where(F.col("split") == "train"), COUNT_CONFIG.max_terms)
-    terms = features.vocabulary_terms(vocab)
-    runs = [("lr_counts", COUNT_CONFIG, models.logistic()),
-            ("lr_unit", MAIN_CONFIG, models.logistic()),
-            ("tree", COUNT_CONFIG, models.tree(max_depth=30))]
+    toks = tokenized(labelled_rows(spark, data_dir), COUNT_CONFIG).persist(StorageLevel.MEMORY_AND_DISK)
+    terms = features.vocabulary_terms(features.fit_vocabulary(toks.where(F.col("split") == "train"), COUNT_CONFIG.max_terms))
+    vectors = (features.count_vectorizer(terms or [models.NO_TERM]).transform(toks).select("label", "split", "counts")
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    vectors.count()
+    toks.unpersist()
+    counts = vectors.withColumnRenamed("counts", "features")
+    runs = [("lr_counts", counts, models.logistic()),
+            ("lr_unit", Normalizer(p=2.0, inputCol="counts", outputCol="features").transform(vectors), models.logistic()),
+            ("tree", counts, models.tree(max_depth=30))]
     out_rows, lines = [], []
-    for name, config, estimator in runs:
+    for name, data, estimator in runs:
         t0 = time.time()
-        model = models.fit_classifier(toks.where(F.col("split") == "train"), config, estimator, name,
-                                      terms=terms)
-        acc = _evaluate(model, toks)
+        acc = _fit_score_vectors(data, estimator)
         secs = time.time() - t0
         out_rows += [(name, r["split"], r["n_rows"], r["n_correct"], r["accuracy"], secs) for r in acc]
         lines += reports.accuracy_lines(MODEL_NAMES[name], acc) + [f"{MODEL_NAMES[name]} took {secs:.3f} seconds"]
+    vectors.unpersist()
     lines.append(f"Elapsed: {time.time() - start:.3f} s")
     reports.write_report(spark, lines, _log_path(spark, "model_comparison_run/logs"))
     return spark.createDataFrame(out_rows, "model string, split string, n_rows bigint, n_correct bigint, "
@@ -363,6 +350,36 @@ def fit_ridge(spark: SparkSession, rows: DataFrame, c: float = RIDGE_C,
     return models.fit_classifier(toks, config, estimator, "ridge")
 
 
+def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every coefficient of the penalised model: all labelled rows, every distinct word a term."""
+    return _reuse_fit(spark, "ridge_coefficients", data_dir, "passages",
+                      lambda: reports.saved(ridge.ridge_coefficients(labelled_rows(spark, data_dir), RIDGE_C)))
+
+
+def ridge_extreme_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per author, the k terms with the largest and the k with the smallest coefficients of the penalised model."""
+    return explain.extreme_terms(ridge_coefficients(spark, data_dir), k)
+
+
+def ridge_contrast_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per author, the k terms whose penalised coefficient is most above and most below the mean over all authors."""
+    return explain.contrast_terms(ridge_coefficients(spark, data_dir), k, decimals=None)
+
+
+def ridge_heatmap_grid(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """One row per author with the penalised coefficients of the k most frequent words, in order of their ranks.
+
+    The grid is also written as one CSV file with a column per word.
+    """
+    passages = corpus.prepare_corpus(corpus.spread(read_passages(spark, data_dir, ("passage_id", "author", "text"))))
+    top = reports.saved(stats.top_terms(stats.term_frequencies(stats.with_word_tokens(passages)), k))
+    grid = explain.coefficient_grid(ridge_coefficients(spark, data_dir), top, stats.distinct_labels(passages))
+    out = _log_path(spark, "ridge_heatmap_grid")
+    if out is not None:
+        reports.write_named_csv(explain.coefficient_matrix(grid, top), out, "heatmap.csv", [F.asc("label")])
+    return grid
+
+
 # -- components -------------------------------------------------------------
 
 def _component_lr(spark: SparkSession, df: DataFrame, k: int) -> list:
@@ -374,8 +391,8 @@ def _component_lr(spark: SparkSession, df: DataFrame, k: int) -> list:
     return _fit_score_vectors(data.withColumnRenamed("author", "label"))
 
 
-def _fit_score_vectors(data: DataFrame) -> list:
-    """Fit LR on train rows of (features, label, split); accuracy rows for both splits."""
+def _fit_score_vectors(data: DataFrame, estimator=None) -> list:
+    """Fit LR, or ``estimator``, on train rows of (features, label, split); accuracy rows for both splits."""
     train = data.where(F.col("split") == "train")
     labels = models.label_list(train)
     if not labels:
@@ -383,11 +400,11 @@ def _fit_score_vectors(data: DataFrame) -> list:
         return stats.every_split(data.sparkSession, per).collect()
     train = models.index_labels(train, labels).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lr = models.logistic().fit(models.fit_partitioned(train, train.count()))
+        fitted = (estimator or models.logistic()).fit(models.fit_partitioned(train, train.count()))
     finally:
         train.unpersist()
     arr = F.array(*[F.lit(x) for x in labels])
-    scored = lr.transform(data).withColumn("prediction", F.element_at(arr, F.col("prediction").cast("int") + 1))
+    scored = fitted.transform(data).withColumn("prediction", F.element_at(arr, F.col("prediction").cast("int") + 1))
     return models.accuracy(scored).collect()
 
 
@@ -435,26 +452,32 @@ def project_components(spark: SparkSession, fit_rows: DataFrame, score_rows: Dat
                        n_terms: int = PCA_TERMS) -> DataFrame:
     """Project ``score_rows`` on the leading k principal components of training counts.
 
-    Counts over the first ``n_terms`` terms of the training n-gram vocabulary
-    of ``fit_rows`` are centred by the training mean (StandardScaler with
-    mean, no scaling) and projected by Spark's PCA, both fitted on training
-    rows only; the covariance is aggregated on the executors and only the
-    n_terms x n_terms matrix meets the driver. Each component is signed so
-    its largest loading is positive. Returns (passage_id, label, split, pcs)
-    with ``pcs`` an array of k doubles (zeros past the vocabulary size).
+    Counts over the first ``n_terms`` terms of the n-gram vocabulary are centred by
+    their mean, both taken from the training rows of ``fit_rows``. Spark's PCA takes the
+    sparse counts as they are; the mean follows from the vocabulary's frequencies, and
+    is subtracted after projecting. Each component is signed so that its largest
+    loading is positive. Returns (passage_id, label, split, pcs) with ``pcs`` an array of
+    k doubles, 0 past the vocabulary size.
     """
     config = FeatureConfig(tokenizer="content", n=n, max_terms=n_terms)
-    train = tokenized(fit_rows, config).where(F.col("split") == "train")
-    terms = features.vocabulary_terms(features.fit_vocabulary(train, n_terms))
-    vec = features.count_vectorizer(terms, "tokens", "counts")
-    centre = StandardScaler(inputCol="counts", outputCol="centred", withMean=True,
-                            withStd=False).fit(vec.transform(train))
-    k_fit = max(1, min(k, len(terms)))
-    pca = PCA(k=k_fit, inputCol="centred", outputCol="proj").fit(centre.transform(vec.transform(train)))
-    signs = features.component_signs(pca.pc.toArray())
-    projected = pca.transform(centre.transform(vec.transform(tokenized(score_rows, config))))
+    train = tokenized(fit_rows, config).where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    vocabulary = features.fit_vocabulary(train, n_terms).orderBy("term_idx").collect()
+    n_rows = train.count()
+    if not vocabulary:
+        train.unpersist()
+        return score_rows.select("passage_id", "label", "split", F.array_repeat(F.lit(0.0), k).alias("pcs"))
+    vectorizer = features.count_vectorizer([r["term"] for r in vocabulary])
+    vectors = vectorizer.transform(train).select("counts").persist(StorageLevel.MEMORY_AND_DISK)
+    k_fit = min(k, len(vocabulary))
+    pca = PCA(k=k_fit, inputCol="counts", outputCol="proj").fit(vectors)
+    vectors.unpersist()
+    train.unpersist()
+    loadings = pca.pc.toArray()
+    signs = features.component_signs(loadings)
+    centre = np.array([r["frequency"] for r in vocabulary]) / n_rows @ loadings
+    projected = pca.transform(vectorizer.transform(tokenized(score_rows, config)))
     arr = vector_to_array(F.col("proj"))
-    pcs = F.array(*[(arr[j] * F.lit(signs[j])) if j < k_fit else F.lit(0.0) for j in range(k)])
+    pcs = F.array(*[(arr[j] - float(centre[j])) * signs[j] if j < k_fit else F.lit(0.0) for j in range(k)])
     return projected.select("passage_id", "label", "split", pcs.alias("pcs"))
 
 

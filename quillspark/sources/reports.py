@@ -30,6 +30,13 @@ def shared_dir(spark: SparkSession) -> str:
     return f"{base.rstrip('/')}/quillspark-{uuid.uuid4().hex}"
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """The rows, written to the shared checkpoint folder and read from there: later steps don't compute them again."""
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def output_dir(spark: SparkSession) -> str | None:
     """The configured output folder, or None for a dry run."""
     return spark.conf.get(OUTPUT_DIR_CONF, None) or None
