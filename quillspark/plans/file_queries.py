@@ -37,9 +37,8 @@ def csv_corpus_lr_run(spark: SparkSession, data_dir: str) -> DataFrame:
     A record's side of the split follows from its file's path and its place in
     the file, so a file that is delivered again falls on the same side.
     """
-    files = read_corpus_files(spark, data_dir)
-    records = (parse_corpus_files(corpus.spread(files.select("file_id", "content")), "ISO-8859-1")
-               .join(files.select("file_id", "path"), "file_id")
+    files = corpus.spread(read_corpus_files(spark, data_dir).select("file_id", "path", "content"))
+    records = (parse_corpus_files(files, "ISO-8859-1")
                .select(F.concat_ws(":", "path", F.col("record").cast("string")).alias("passage_id"), "text", "label"))
     return model_queries.classification_run(spark, corpus.with_split(corpus.labelled(records)), model_queries.MAIN_CONFIG,
                                             models.logistic(), "lr_unit", "csv_corpus_lr_run")[1]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import os
 
 import duckdb
@@ -95,3 +97,16 @@ def test_long_fields_and_lone_carriage_returns(spark):
     files = spark.createDataFrame([(1, bytearray(content))], "file_id long, content binary")
     rows = csv_corpus.parse_corpus_files(files).orderBy("record").collect()
     assert [(r.record, r.text, r.label) for r in rows] == [(1, text, 3), (2, "old\rline", 4)]
+
+
+def test_records_follow_the_quotes(spark):
+    """Made-up files with quotes, commas and line breaks in all places; each is parsed as Python's reader does."""
+    contents = ['text,author\n"a ""b"", c\r\nd",1\r\n\r\n"x""",2,more\n', 'text,author\nsays "hi, there",3\n"""",4\n"",5\n,\nlone', "text,author", "",
+                'text,author\n"closed"late,6\n"open, to\nthe end', 'text,author\n' + '"' + '""' * 50_000 + '",7\n' + "a," * 20_000 + "\n"]
+    files = spark.createDataFrame([(i, bytearray(c.encode()), f"p{i}") for i, c in enumerate(contents)], "file_id long, content binary, path string")
+    got = sorted((r.file_id, r.record, r.text, r.author, r.path) for r in csv_corpus.parse_corpus_files(files).collect())
+    want = []
+    for i, content in enumerate(contents):
+        rows = [r for r in list(csv.reader(io.StringIO(content, newline="")))[1:] if r]
+        want += [(i, k, (r[0] or None), (r[1] if len(r) > 1 else "") or None, f"p{i}") for k, r in enumerate(rows, 1)]
+    assert got == want
