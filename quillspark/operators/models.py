@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -174,15 +175,19 @@ def fit_classifier(train: DataFrame, config: FeatureConfig, estimator, name: str
     return FittedModel(name, pipeline, list(counts), terms, config, vocabulary, fit_seconds=time.time() - start)
 
 
-def predict(model: FittedModel, df: DataFrame, keep: tuple[str, ...] | None = None) -> DataFrame:
-    """Score rows holding ``tokens``; ``prediction`` is a real label, never a class index."""
-    cols = keep if keep is not None else [c for c in df.columns if c != "tokens"]
+def predict(model: FittedModel, df: DataFrame, keep: tuple[str, ...] | None = None, confidence: bool = False) -> DataFrame:
+    """Score rows holding ``tokens``; ``prediction`` is a real label, never a class index.
+
+    With ``confidence``, also the model's probability for that label (0 without a model).
+    """
+    cols = list(keep) if keep is not None else [c for c in df.columns if c != "tokens"]
     if model.pipeline is None:
-        return df.select(*cols, F.lit(None).cast("int").alias("prediction"))
+        return df.select(*cols, F.lit(None).cast("int").alias("prediction"), *[F.lit(0.0).alias("confidence")] * confidence)
     arr = F.array(*[F.lit(x) for x in model.labels])
     scored = model.pipeline.transform(df)
     pred = F.element_at(arr, scored["prediction"].cast("int") + 1).alias("prediction")
-    return scored.select(*cols, pred)
+    sure = [F.array_max(vector_to_array("probability")).alias("confidence")] if confidence else []
+    return scored.select(*cols, pred, *sure)
 
 
 def accuracy(predictions: DataFrame, by: str = "split") -> DataFrame:
