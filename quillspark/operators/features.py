@@ -110,6 +110,21 @@ def gram_matrix(vectors: DataFrame, column: str, size: int):
     return RowMatrix(MLUtils.convertVectorColumnsFromML(vectors.select(column), column), 0, size).computeGramianMatrix().toArray()
 
 
+def leading_components(inner, k: int):
+    """(loadings, centre) of the k leading principal components, from inner products of columns of which the last is constantly 1.
+
+    A row's coordinates are its product with ``loadings`` (one column per component) minus ``centre``.
+    Components past the number of columns are 0.
+    """
+    import numpy as np
+    n, mean = inner[-1, -1], inner[-1, :-1] / inner[-1, -1]
+    covariance = (inner[:-1, :-1] - n * np.outer(mean, mean)) / max(n - 1, 1)
+    axes = np.linalg.eigh(covariance)[1][:, ::-1][:, :k]
+    loadings = np.zeros((len(mean), k))
+    loadings[:, :axes.shape[1]] = axes * component_signs(axes)
+    return loadings, mean @ loadings
+
+
 def component_signs(loadings) -> list[float]:
     """+1 or -1 per component (column) so that its largest-magnitude loading is positive.
 

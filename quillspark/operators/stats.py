@@ -94,16 +94,10 @@ def top_terms(frequencies: DataFrame, k: int = 100) -> DataFrame:
 
 def corpus_shape(tokenized: DataFrame) -> DataFrame:
     """Rows, labelled rows, labels, distinct terms and non-zero document-term cells."""
-    per_row = tokenized.select(
-        "label", F.size(F.array_distinct("tokens")).alias("n_distinct"))
-    rows = per_row.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count("label").alias("n_labelled"),
-        F.count_distinct("label").alias("n_labels"),
-        F.coalesce(F.sum("n_distinct"), F.lit(0)).cast("bigint").alias("n_cells"),
-    )
-    terms = term_occurrences(tokenized).select("term").distinct().agg(
-        F.count(F.lit(1)).alias("n_terms"))
+    rows = tokenized.agg(F.count(F.lit(1)).alias("n_rows"), F.count("label").alias("n_labelled"), F.count_distinct("label").alias("n_labels"))
+    # Only this side reads the text: a term's cells are the rows that hold it.
+    terms = (term_occurrences(tokenized.select(F.array_distinct("tokens").alias("tokens"))).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+             .agg(F.count(F.lit(1)).alias("n_terms"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_cells")))
     # Both sides are single rows; stack them and take each column's one value.
     cols = ["n_rows", "n_labelled", "n_labels", "n_terms", "n_cells"]
     stacked = rows.unionByName(terms, allowMissingColumns=True)

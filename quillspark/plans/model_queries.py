@@ -17,8 +17,9 @@ import time
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml.feature import PCA, Normalizer
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,21 +58,17 @@ FOLDS = 5
 
 
 # The latest fit of each job, with what it was fitted on: session, output folder
-# and the exact input files (path, size, modification time). Queries that explain
+# and the state of the input table. Queries that explain
 # a fit share it; the jobs themselves always train.
 _FITTED: dict[str, tuple[tuple, object]] = {}
 
 
 def _input_signature(spark: SparkSession, path: str) -> tuple:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    """What tells a changed table from an unchanged one: its files' number and size, and when the folder changed."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    files = fs.listFiles(hpath, True)
-    out = []
-    while files.hasNext():
-        st = files.next()
-        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-    return tuple(sorted(out))
+    content = fs.getContentSummary(hpath)
+    return path, content.getFileCount(), content.getLength(), fs.getFileStatus(hpath).getModificationTime()
 
 
 def _reuse_fit(spark: SparkSession, job: str, data_dir: str, table: str, fit, fresh: bool = False):
@@ -453,32 +450,30 @@ def project_components(spark: SparkSession, fit_rows: DataFrame, score_rows: Dat
     """Project ``score_rows`` on the leading k principal components of training counts.
 
     Counts over the first ``n_terms`` terms of the n-gram vocabulary are centred by
-    their mean, both taken from the training rows of ``fit_rows``. Spark's PCA takes the
-    sparse counts as they are; the mean follows from the vocabulary's frequencies, and
-    is subtracted after projecting. Each component is signed so that its largest
-    loading is positive. Returns (passage_id, label, split, pcs) with ``pcs`` an array of
-    k doubles, 0 past the vocabulary size.
+    their mean and projected on the leading eigenvectors of their covariance, all taken from the
+    training rows of ``fit_rows``. One pass over the sparse counts gives both: with a
+    constant as one more column, the inner products of columns hold the number of
+    rows and the sums too. Only that small matrix meets the driver. Each
+    component is signed so that its largest loading is positive. Returns (passage_id,
+    label, split, pcs) with ``pcs`` an array of k doubles, 0 past the vocabulary size.
     """
     config = FeatureConfig(tokenizer="content", n=n, max_terms=n_terms)
     train = tokenized(fit_rows, config).where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    vocabulary = features.fit_vocabulary(train, n_terms).orderBy("term_idx").collect()
-    n_rows = train.count()
-    if not vocabulary:
+    terms = features.vocabulary_terms(features.fit_vocabulary(train, n_terms))
+    if not terms:
         train.unpersist()
         return score_rows.select("passage_id", "label", "split", F.array_repeat(F.lit(0.0), k).alias("pcs"))
-    vectorizer = features.count_vectorizer([r["term"] for r in vocabulary])
-    vectors = vectorizer.transform(train).select("counts").persist(StorageLevel.MEMORY_AND_DISK)
-    k_fit = min(k, len(vocabulary))
-    pca = PCA(k=k_fit, inputCol="counts", outputCol="proj").fit(vectors)
-    vectors.unpersist()
+    with_constant = train.select(F.array_append("tokens", F.lit(models.NO_TERM)).alias("tokens"))
+    counts = features.count_vectorizer([*terms, models.NO_TERM]).transform(with_constant)
+    loadings, centre = features.leading_components(features.gram_matrix(counts, "counts", len(terms) + 1), k)
     train.unpersist()
-    loadings = pca.pc.toArray()
-    signs = features.component_signs(loadings)
-    centre = np.array([r["frequency"] for r in vocabulary]) / n_rows @ loadings
-    projected = pca.transform(vectorizer.transform(tokenized(score_rows, config)))
-    arr = vector_to_array(F.col("proj"))
-    pcs = F.array(*[(arr[j] - float(centre[j])) * signs[j] if j < k_fit else F.lit(0.0) for j in range(k)])
-    return projected.select("passage_id", "label", "split", pcs.alias("pcs"))
+
+    @F.pandas_udf("array<double>")
+    def project(counts: pd.Series) -> pd.Series:
+        return pd.Series(list(np.stack(counts.tolist()) @ loadings - centre) if len(counts) else [], dtype=object)
+
+    scored = features.count_vectorizer(terms).transform(tokenized(score_rows, config))
+    return scored.select("passage_id", "label", "split", project(vector_to_array("counts")).alias("pcs"))
 
 
 def principal_components(spark: SparkSession, data_dir: str, k: int = PCA_OUTPUT_COMPONENTS) -> DataFrame:
