@@ -23,14 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .blocks import saved
-from .hashing import SMALL_CHUNK_BYTES, chunks, gram_hashes, split_words
+from .hashing import SMALL_CHUNK_BYTES, chunks, split_words
+from .similarity_join import set_digests, shingle_sets
 
 # Labelled texts used per class at most, on average: the sample is drawn by a hash of the id.
 EXAMPLES_PER_CLASS = 4_000
 NEIGHBOURS = 15
-BLOCK_DOCS = 128
+BLOCK_DOCS = 64
 # The most frequent terms, whose weights lie in dense blocks.
-DENSE_TERMS = 2_048
+DENSE_TERMS = 4_096
 # Blocks that are compared with every text before any is skipped.
 FIRST_BLOCKS = 2
 # Sums and postings that are held at once when texts are compared.
@@ -86,12 +87,19 @@ def _distinct(doc: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return doc[first], term[first], np.diff(np.append(first, len(doc)))
 
 
+def _distinct_numbers(doc: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``_distinct``, for terms given by number: text and term fit into one value, which sorts faster."""
+    both = np.sort((doc.astype(np.int64) << 32) | number)
+    first = np.flatnonzero(np.concatenate([[True], both[1:] != both[:-1]])) if len(both) else np.empty(0, int)
+    return both[first] >> 32, both[first] & 0xFFFFFFFF, np.diff(np.append(first, len(both)))
+
+
 def fit_examples(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES_PER_CLASS) -> Examples:
     """Draw the examples and index them.
 
     ``labels`` has (doc_id, toxic) with toxic 1 or 0; rows with null in either
     are ignored. About ``per_class`` texts of each class are used; of texts
-    that are copies or nearly so, one. Without examples, every text gets the
+    of a class with the same three-word runs, one. Without examples, every text gets the
     same score.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)")
@@ -102,20 +110,18 @@ def fit_examples(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES_P
     base_rate = counts.get(1, 0) / max(1, sum(counts.values()))
 
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each text with the smallest of its three-word runs: near copies mostly agree on it."""
+        """Each text with a digest of its whole set of three-word runs; a text without words is like no other."""
         for batch in batches:
-            texts, smallest = batch["text"].tolist(), []
-            for lo, hi in chunks(texts, SMALL_CHUNK_BYTES):
-                words = split_words(texts[lo:hi], lower=True)
-                grams = gram_hashes(words.hashes, 3)
-                smallest += [int(grams[a:b - 2].min() >> np.uint64(1)) if b - a > 2 else -1 - i
-                             for i, (a, b) in enumerate(zip(words.offsets[:-1], words.offsets[1:]), lo)]
-            yield batch.assign(smallest=smallest)
+            digest = batch["doc_id"].to_numpy().copy()
+            for lo, grams, offsets in shingle_sets(batch["text"].tolist(), 3):
+                worded = np.flatnonzero(np.diff(offsets))
+                digest[lo + worded] = set_digests(grams, offsets)[worded]
+            yield batch.assign(digest=digest)
 
     # The sample's ids are bounded by the setting, so they are sent to the texts and not the texts to them.
     texts = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
-             .mapInPandas(signed, "doc_id long, text string, toxic int, smallest long"))
-    texts = texts.groupBy("smallest", "toxic").agg(F.min_by(F.struct("doc_id", "text"), "doc_id").alias("t")).select("t.*", "toxic")
+             .mapInPandas(signed, "doc_id long, text string, toxic int, digest long"))
+    texts = texts.groupBy("digest", "toxic").agg(F.min_by(F.struct("doc_id", "text"), "doc_id").alias("t")).select("t.*", "toxic")
     texts = saved(texts)
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -176,7 +182,7 @@ def _vectors(texts: list[str | None], examples: Examples) -> Iterator[tuple[int,
     for lo, hi, doc, term in _terms(texts):
         at = np.minimum(np.searchsorted(terms, term), max(len(terms) - 1, 0))
         known = terms[at] == term if len(terms) else np.zeros(len(term), dtype=bool)
-        doc, number, count = _distinct(doc[known], examples.numbers[at[known]] if len(terms) else at[known])
+        doc, number, count = _distinct_numbers(doc[known], examples.numbers[at[known]] if len(terms) else at[known])
         weight = (1 + np.log(count)) * examples.weights[number] if len(number) else np.empty(0)
         norm = np.sqrt(np.bincount(doc, weight ** 2, hi - lo))
         yield lo, hi, doc, number, (weight / norm[doc]).astype(np.float32)
@@ -255,7 +261,9 @@ def toxicity(examples: Examples, k: int = NEIGHBOURS) -> Callable[[Column | str]
     """
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         index = Index(examples)
-        for texts in batches:
+        for batch in batches:
+            # Copies are scored once.
+            copy_of, texts = pd.factorize(batch.fillna(""))
             n = len(texts)
             scores = np.full(n, examples.silent_rate)
             ids: list[list[int]] = [[] for _ in range(n)]
@@ -265,6 +273,6 @@ def toxicity(examples: Examples, k: int = NEIGHBOURS) -> Callable[[Column | str]
                     votes = near * examples.votes[best]
                     scores[lo + i] = ((votes * examples.toxic[best]).sum() + PRIOR_WEIGHT * examples.base_rate) / (votes.sum() + PRIOR_WEIGHT)
                     ids[lo + i], similarities[lo + i] = examples.doc_ids[best].tolist(), near.tolist()
-            yield pd.DataFrame({"score": scores, "neighbours": ids, "similarities": similarities})
+            yield pd.DataFrame({"score": scores[copy_of], "neighbours": [ids[i] for i in copy_of], "similarities": [similarities[i] for i in copy_of]})
 
     return F.pandas_udf(score, "score double, neighbours array<long>, similarities array<double>")

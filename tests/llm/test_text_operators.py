@@ -179,6 +179,17 @@ def test_shards_are_balanced_and_keep_copies_together(spark, empty):
     assert shards.assign_shards(empty, 8).count() == 0
 
 
+def test_examples_do_not_depend_on_partitions(spark):
+    """Made-up labels of 400 different texts of two words, each with a copy, and two texts without words."""
+    rows = [(i, f"w{i % 400} again", i % 2) for i in range(800)] + [(900, "", 1), (901, " ", 1)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    for n in (1, 7):
+        spread = table.repartition(n)
+        examples = toxicity.fit_examples(spread.drop("toxic"), table.select("doc_id", "toxic"))
+        assert sorted(examples.doc_ids.tolist()) == list(range(400))
+        assert examples.silent_rate > 0.8
+
+
 def test_toxic_words_are_learnt_and_explained(spark, empty):
     """Made-up labels: texts with one of two invented insults are toxic."""
     rng = random.Random(1)
