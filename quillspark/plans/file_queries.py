@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,7 +68,8 @@ def corpus_explanation_run(spark: SparkSession, data_dir: str, k: int = 10, top:
     shape = stats.corpus_shape(words).first()
     balance = stats.label_balance(stats.label_counts(combined)).first()
     if shape["n_labelled"] <= ridge.MAX_PASSAGES:
-        coefs = reports.saved(ridge.ridge_coefficients(combined))
+        # An overview can do with coefficients that are still a little off.
+        coefs = reports.saved(ridge.ridge_coefficients(combined, flat=math.inf))
     else:
         coefs = models.coefficient_table(model_queries.fit_ridge(spark, corpus.labelled(combined))).select("label", "term", "coefficient")
     frequent = stats.top_terms(stats.term_frequencies(words), top)
