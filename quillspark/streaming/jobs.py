@@ -11,7 +11,8 @@ without losing or repeating rows:
   already holds from the same load days;
 * running totals (update mode) go through ``foreachBatch`` into one folder
   per batch id, overwritten on replay; the current table is the latest
-  version of each key.
+  version of each key. Every BATCHES_PER_SNAPSHOT batches the whole current
+  table is written too, and what came before is never read again.
 
 ``run_until_drained`` processes everything available and stops
 (``availableNow``); the same query started with a processing-time trigger
@@ -22,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -34,6 +35,8 @@ from quillspark.sources.csv_corpus import parse_corpus_files
 from quillspark.sources.tables import CORPUS_FILES_SCHEMA, PASSAGES_SCHEMA
 
 MICROS_PER_DAY = 86_400_000_000
+# Reading running totals takes one snapshot and fewer batches than this, however long the stream has run.
+BATCHES_PER_SNAPSHOT = 20
 
 
 def stream_source(spark: SparkSession, path: str) -> str:
@@ -114,14 +117,22 @@ def _append_to(df: DataFrame, table: str, checkpoint: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(table)
 
 
-def _update_to(df: DataFrame, table: str, checkpoint: str) -> None:
-    """Run an update-mode aggregation, writing each batch's changed rows to its own folder."""
+def _update_to(df: DataFrame, table: str, checkpoint: str, keys: list[str]) -> DataFrame:
+    """Run an update-mode aggregation and return the table as it stands, one row per key.
+
+    Each batch's changed rows go to a folder of their own. Folders up to the
+    latest snapshot are no longer needed and may be deleted while no job runs.
+    """
+    spark = df.sparkSession
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}"))
-    writer = (df.writeStream.outputMode("update").foreachBatch(sink)
-              .option("checkpointLocation", checkpoint))
-    run_until_drained(writer)
+        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
+            current = latest_versions(spark, table, keys, df.schema, before=batch_id)
+            current.write.mode("overwrite").parquet(f"{table}/snapshot={batch_id}")
+
+    run_until_drained(df.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint))
+    return latest_versions(spark, table, keys, df.schema)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -129,16 +140,32 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def latest_versions(spark: SparkSession, table: str, keys: list[str], schema) -> DataFrame:
+def _complete(spark: SparkSession, table: str, kind: str) -> list[int]:
+    """Numbers of the folders ``kind=<number>`` in the table that were written to their end, in order."""
+    if not _exists(spark, table):
+        return []
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/{kind}=*/_SUCCESS")
+    found = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(hpath)
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found)
+
+
+def latest_versions(spark: SparkSession, table: str, keys: list[str], schema, before: int | None = None) -> DataFrame:
     """The current state of an upsert table: each key's row from its latest batch.
 
     ``schema`` is the aggregation's output; an empty stream gives an empty table.
+    With ``before``, snapshots of that batch and later ones are left out.
     """
-    if not _exists(spark, table):
-        return spark.createDataFrame([], schema)
-    versions = spark.read.option("basePath", table).parquet(f"{table}/batch_id=*")
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return versions.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v", "batch_id")
+    snapshot = max((s for s in _complete(spark, table, "snapshot") if before is None or s < before), default=-1)
+    recent = [f"{table}/batch_id={b}" for b in _complete(spark, table, "batch_id") if b > snapshot]
+    versions = spark.createDataFrame([], schema).withColumn("batch_id", F.lit(-1))
+    if recent:
+        versions = spark.read.schema(schema).option("basePath", table).parquet(*recent)
+    if snapshot >= 0:
+        whole = spark.read.schema(schema).parquet(f"{table}/snapshot={snapshot}")
+        versions = versions.unionByName(whole.withColumn("batch_id", F.lit(snapshot)))
+    values = F.struct(*[c for c in schema.names if c not in keys])
+    return (versions.groupBy(*keys).agg(F.max_by(values, "batch_id").alias("latest"))
+            .select(*keys, "latest.*"))
 
 
 # -- the jobs ---------------------------------------------------------------
@@ -160,8 +187,7 @@ def daily_label_counts(spark: SparkSession, source: str, table: str, checkpoint:
     day = F.date_from_unix_date(F.floor(F.unix_micros("captured_at") / MICROS_PER_DAY).cast("int"))
     counts = (stream.select(label_from_author(F.col("author")).alias("label"), day.alias("day"))
               .where(F.col("label").isNotNull()).groupBy("label", "day").agg(F.count(F.lit(1)).alias("n_rows")))
-    _update_to(counts, table, checkpoint)
-    return latest_versions(spark, table, ["label", "day"], counts.schema).select("label", "day", "n_rows")
+    return _update_to(counts, table, checkpoint, ["label", "day"])
 
 
 def running_term_frequencies(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -174,8 +200,7 @@ def running_term_frequencies(spark: SparkSession, source: str, table: str, check
     stream = passage_stream(spark, source, max_files_per_trigger)
     counts = (term_occurrences(stream.select(word_tokens(F.col("text")).alias("tokens")))
               .groupBy("term").agg(F.count(F.lit(1)).alias("frequency")))
-    _update_to(counts, table, checkpoint)
-    return latest_versions(spark, table, ["term"], counts.schema).select("term", "frequency")
+    return _update_to(counts, table, checkpoint, ["term"])
 
 
 def score_passages(spark: SparkSession, model: FittedModel, source: str, table: str, checkpoint: str,

@@ -71,6 +71,19 @@ def test_term_frequencies_survive_restart(spark, odd_dir, scratch):
     assert_same_rows(to_pandas(got), to_pandas(corpus_queries.term_frequencies(spark, odd_dir)))
 
 
+def test_snapshots_replace_the_batches_before_them(spark, odd_dir, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "BATCHES_PER_SNAPSHOT", 3)
+    got = run_in_two_parts(lambda **kw: jobs.running_term_frequencies(spark, **kw), odd_dir, scratch)
+    want = to_pandas(corpus_queries.term_frequencies(spark, odd_dir))
+    assert_same_rows(to_pandas(got), want)
+    table = os.path.join(scratch, "table")
+    snapshots = [int(f.split("=")[1]) for f in os.listdir(table) if f.startswith("snapshot=")]
+    read = {part for f in got.inputFiles() for part in f.split("/") if "=" in part}
+    assert snapshots
+    assert read == {f"snapshot={max(snapshots)}"} | {f for f in os.listdir(table) if f.startswith("batch_id=")
+                                                     and int(f.split("=")[1]) > max(snapshots)}
+
+
 def test_scoring_gives_one_real_label_per_passage(spark, small_dir, scratch):
     model, _ = model_queries.fit_main_model(spark, small_dir)
     path = os.path.join(scratch, "model")
