@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from quillspark.sources.reports import shared_dir
 
+# Partitions of one shuffle: Spark's driver keeps track of each, so they don't grow with the corpus for ever.
+MAX_PARTITIONS = 20_000
+
 
 def saved(df: DataFrame) -> DataFrame:
     """The rows, written to the shared checkpoint folder and read from there: a lost executor takes none of them along."""
@@ -57,9 +60,14 @@ def block_count(n_bytes: int, block_bytes: int) -> int:
     return max(1, math.ceil(n_bytes / block_bytes))
 
 
+def partition_count(n_blocks: int) -> int:
+    """Partitions for so many blocks: one for each, until a partition has to take several, one after the other."""
+    return min(n_blocks, MAX_PARTITIONS)
+
+
 def by_block(df: DataFrame, n_blocks: int, key: str, *order: Column | str) -> DataFrame:
     """Bring the rows of each key together, in order, without building groups in memory."""
-    return df.repartition(n_blocks, key).sortWithinPartitions(key, *order)
+    return df.repartition(partition_count(n_blocks), key).sortWithinPartitions(key, *order)
 
 
 def groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[tuple[object, pd.DataFrame]]:

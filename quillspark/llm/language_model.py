@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .blocks import block_count, by_block, groups, pack, saved, text_bytes, unpack
+from .blocks import block_count, by_block, groups, pack, partition_count, saved, text_bytes, unpack
 from .hashing import Words, chunks, mix, split_words
 
 # Word forms, contexts by which forms are grouped, and classes (the last one is the end of a text).
@@ -220,7 +220,7 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, block_bytes: int = B
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     n_word_blocks = counts.agg(F.max("n_blocks")).first()[0] or 1
     n_blocks = block_count(text_bytes(docs), block_bytes)
-    placed = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int")).repartition(n_blocks, "block")
+    placed = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int")).repartition(partition_count(n_blocks), "block")
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

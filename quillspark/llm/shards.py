@@ -29,6 +29,8 @@ CELLS = math.prod(GRID)
 LEAVES_PER_SHARD = 64
 # Copies of one heavy text are numbered in this many parts.
 PARTS = 64
+# Copies of one text stay together unless they would fill more than this part of a shard.
+COPIES_PER_SHARD = 0.5
 
 
 def kd_leaves(weights: np.ndarray, target: float) -> list[np.ndarray]:
@@ -56,12 +58,14 @@ def kd_leaves(weights: np.ndarray, target: float) -> list[np.ndarray]:
     return leaves
 
 
-def assign_shards(docs: DataFrame, n_shards: int, leaves_per_shard: int = LEAVES_PER_SHARD) -> DataFrame:
+def assign_shards(docs: DataFrame, n_shards: int, leaves_per_shard: int = LEAVES_PER_SHARD,
+                  copies_per_shard: float = COPIES_PER_SHARD) -> DataFrame:
     """(doc_id, size, text_crc32, shard, slot) of every document.
 
     ``size`` is the UTF-8 length of the text plus 1 (null: empty), and the
     shards' sums of sizes are nearly equal. ``slot`` numbers the documents of
-    a shard from 0 without gaps. Null languages and sources count as empty.
+    a shard from 0 without gaps. Copies of a text share a shard, unless they
+    would fill more than ``copies_per_shard`` of it. Null languages and sources count as empty.
     ``doc_id`` must be unique; an empty table gives an empty result.
     """
     text = F.coalesce("text", F.lit(""))
@@ -98,7 +102,7 @@ def assign_shards(docs: DataFrame, n_shards: int, leaves_per_shard: int = LEAVES
     leaves = kd_leaves(weight[:CELLS].reshape(GRID), target)
     for i in range(len(heavy)):
         parts = np.arange(CELLS + i * PARTS, CELLS + (i + 1) * PARTS)
-        leaves += [parts] if weight[parts].sum() <= total / n_shards / 2 else list(parts.reshape(-1, 1))
+        leaves += [parts] if weight[parts].sum() <= total / n_shards * copies_per_shard else list(parts.reshape(-1, 1))
     shard_of, first_slot = np.full(len(weight), -1), np.zeros_like(weight)
     fill, slots = [(0, s) for s in range(n_shards)], [0] * n_shards
     for leaf in sorted(leaves, key=lambda cells: -weight[cells].sum()):

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .blocks import block_count, pack, text_bytes, unpack
+from .blocks import block_count, pack, partition_count, text_bytes, unpack
 from .hashing import chunks
 from .tokenizer_files import encoder, share_file
 
@@ -129,7 +129,7 @@ def write_token_file(docs: DataFrame, tokenizer: str, path: str, end_id: int = E
     """
     docs = docs.select("doc_id", "text")
     shared = share_file(docs.sparkSession, tokenizer)
-    n_parts = block_count(text_bytes(docs), PARTITION_BYTES)
+    n_parts = partition_count(block_count(text_bytes(docs), PARTITION_BYTES))
     end = int(end_id).to_bytes(4, "little")
 
     def shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

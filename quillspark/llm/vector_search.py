@@ -5,7 +5,8 @@ leaf. A search walks the tree best bin first: a priority queue holds the parts
 not yet entered, and the one whose centre has the largest inner product with
 the query comes next. How many leaves a search visits is calibrated: for a
 sample of queries the true neighbours are found by brute force, and the visits
-are widened until enough of them lie in visited leaves.
+are widened until enough of them lie in visited leaves. A search whose leaves
+hold too few vectors goes on to further ones.
 
 Leaves and queries meet by a shuffle on the leaf. Large leaves, as many equal
 vectors make them, are cut into parts that are searched apart.
@@ -91,14 +92,15 @@ def leaf_of(tree: Tree, vectors: np.ndarray) -> np.ndarray:
     return out
 
 
-def visit_order(tree: Tree, query: np.ndarray, visits: int) -> list[int]:
-    """The first ``visits`` leaves in best-bin-first order."""
+def visit_order(tree: Tree, query: np.ndarray, visits: int, sizes: np.ndarray | None = None, wanted: int = 0) -> list[int]:
+    """The first ``visits`` leaves in best-bin-first order, and more until they hold ``wanted`` vectors by ``sizes``."""
     products = tree.centres @ query
-    queue, found = [(-products[0], 0)], []
-    while queue and len(found) < visits:
+    queue, found, held = [(-products[0], 0)], [], 0
+    while queue and (len(found) < visits or held < wanted):
         _, node = heapq.heappop(queue)
         if tree.leaf[node] >= 0:
             found.append(tree.leaf[node])
+            held += sizes[tree.leaf[node]] if sizes is not None else 0
         for child in tree.children[node]:
             heapq.heappush(queue, (-products[child], child))
     return found
@@ -147,7 +149,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     Both tables come from ``usable_vectors``; all vectors have one length. A
     query's own row is no candidate. Scores are exact, in double precision;
     ties go to the smaller vec_id. A query with fewer candidates than k gets
-    all that its leaves hold.
+    them all.
     """
     n, n_queries = vectors.count(), queries.count()
     if not n or not n_queries:
@@ -181,13 +183,18 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     needed = np.sort([orders[q][leaf] + 1 for q, leaf in zip(truth["query_id"].tolist(), truth["leaf"].tolist())])
     visits = int(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))]) if len(needed) else tree.n_leaves
 
+    # One row per leaf of a tree whose size the settings bound.
+    sizes = np.zeros(tree.n_leaves, dtype=np.int64)
+    for r in index.groupBy("leaf").agg(F.count("*").alias("n")).collect():
+        sizes[r["leaf"]] = r["n"]
+
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                yield batch.assign(leaves=[visit_order(tree, v, visits) for v in _matrix(batch["v"])])
+                # one more than k, as the query itself may be among them
+                yield batch.assign(leaves=[visit_order(tree, v, visits, sizes, k + 1) for v in _matrix(batch["v"])])
 
-    # One row per leaf of a tree whose size the settings bound.
-    parts = index.groupBy("leaf").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("n_parts"))
+    parts = index.sparkSession.createDataFrame([(i, -(-int(n) // PART_ROWS)) for i, n in enumerate(sizes) if n], "leaf long, n_parts int")
     asked = (queries.mapInPandas(visit, "vec_id long, v array<double>, leaves array<long>")
              .select("vec_id", "v", F.explode("leaves").alias("leaf")).join(F.broadcast(parts), "leaf")
              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))))

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import collections
 import itertools
+import math
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quillspark.llm import bpe, language_model, phrase_index, shards, similarity_join, substring_dedup, token_counts, token_files, toxicity, vector_search
+from quillspark.llm import blocks, bpe, language_model, phrase_index, shards, similarity_join, substring_dedup, token_counts, token_files, toxicity, vector_search
 from quillspark.llm.components import connected_components
 from quillspark.llm.tokenizer_files import PieceEncoder, tokenizer_path
 
@@ -149,6 +151,9 @@ def test_tokens_equal_the_library(spark, docs, empty, scratch):
             start += len(r.ids) // 4
         assert len(rows) == len(want)
     coded = bpe.encode_and_decode(docs, tokenizer_path("byte_bpe_50k.json")).collect()
+    library = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    assert ({r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in coded}
+            == {i * 3: library.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(texts())})
     assert {r.doc_id: r.decoded for r in coded} == {i * 3: t or "" for i, t in enumerate(texts())}
     assert bpe.encode_and_decode(empty, tokenizer_path("byte_bpe_50k.json")).count() == 0
     assert token_counts.count_tokens(empty, path, f"{scratch}/none").count() == 0
@@ -166,7 +171,19 @@ def test_grammar_round_trip_and_random_access():
         assert (token_files.ids_between(symbols, grammar, a, b) == ids[a:b]).all()
 
 
-def test_shards_are_balanced_and_keep_copies_together(spark, empty):
+def test_copies_share_a_shard_unless_they_fill_too_much_of_it(spark):
+    rows = [(i, f"text {i // 3} " * (i // 3 % 17), "en", f"s{i % 5}") for i in range(3_000)]
+    rows += [(i, "é" * 700, None, None) for i in range(3_000, 3_030)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    for limit, spread in ((0.99, False), (0.1, True)):
+        placed = {r.doc_id: r for r in shards.assign_shards(table, 4, copies_per_shard=limit).collect()}
+        for i, text, _, _ in rows:
+            assert (placed[i].size, placed[i].text_crc32) == (len(text.encode()) + 1, zlib.crc32(text.encode()))
+        assert all(len({placed[i + j].shard for j in range(3)}) == 1 for i in range(0, 3_000, 3) if rows[i][1])
+        assert (len({placed[i].shard for i in range(3_000, 3_030)}) > 1) == spread
+
+
+def test_shards_are_balanced(spark, empty):
     rows = [(i, "copy " * 30 if i % 3 == 0 else f"text {i} " * (i % 17), "en", f"s{i % 5}") for i in range(3_000)]
     placed = shards.assign_shards(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), 8).collect()
     sizes = collections.Counter()
@@ -253,6 +270,25 @@ def test_nearest_vectors_by_brute_force(spark):
     assert vector_search.search(usable.limit(0), usable.limit(0)).count() == 0
 
 
+def test_short_searches_go_on_to_further_leaves():
+    rng = np.random.default_rng(6)
+    tree = vector_search.fit_tree(rng.normal(size=(400, 4)), leaf_rows=20)
+    sizes = np.ones(tree.n_leaves, dtype=np.int64)
+    query = rng.normal(size=4)
+    assert vector_search.visit_order(tree, query, 2, sizes, 7) == vector_search.visit_order(tree, query, 7)
+    assert len(vector_search.visit_order(tree, query, 2, sizes, 10_000)) == tree.n_leaves
+
+
+def test_thousands_of_blocks_share_few_partitions(docs, monkeypatch):
+    removed = lambda **kw: sorted(substring_dedup.remove_repeats(docs, **kw).collect())
+    grouped = lambda **kw: sorted(similarity_join.near_duplicates(docs, **kw).collect())
+    want = removed(), grouped()
+    monkeypatch.setattr(blocks, "MAX_PARTITIONS", 3)
+    assert blocks.block_count(blocks.text_bytes(docs), 4) > 2_000
+    assert substring_dedup.find_factors(docs, block_bytes=4).rdd.getNumPartitions() == 3
+    assert (removed(block_bytes=4), grouped(block_bytes=4)) == want
+
+
 def test_language_model_keeps_form_counts_when_words_are_passed_on(docs, monkeypatch):
     monkeypatch.setattr(language_model, "HELD_WORDS", 0)
     model, _ = language_model.fit(docs, updates=1)
@@ -274,6 +310,10 @@ def test_language_model_counts_and_beats_them(spark, docs, empty):
     got = language_model.score(table.where("doc_id >= 250"), model, counts).collect()
     assert model.n_tokens == 250 * 61 and all(r.n_known == r.n_tokens == 61 for r in got)
     assert sum(r.score for r in got) > sum(r.base_score for r in got)
+    seen = collections.Counter(w for i, t in rows[:250] for w in [*t.split(), None])
+    for r in got:
+        plain = sum(math.log10((seen[w] + 1) / (250 * 61 + len(seen) + 1)) for w in [*rows[r.doc_id][1].split(), None])
+        assert r.base_score == pytest.approx(plain)
     odd = {r.doc_id: r.n_tokens for r in language_model.score(docs, model, counts).collect()}
     assert odd == {i * 3: len(words_of(t)) + 1 for i, t in enumerate(texts())}
     assert language_model.score(empty, model, counts).count() == 0
