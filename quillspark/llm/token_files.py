@@ -2,7 +2,7 @@
 
 Re-Pair compression replaces frequent pairs of neighbouring ids by new symbols
 (nonterminals), again and again. Here each round replaces all pairs that are
-frequent enough at once. A shard stores its symbols, the two symbols behind
+frequent enough at once, until none is left. A shard stores its symbols, the two symbols behind
 each nonterminal, how many ids each nonterminal stands for, and where each
 document begins, so a reader finds any id without decoding what comes before.
 
@@ -12,7 +12,7 @@ documents in them in ascending doc_id order.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +28,6 @@ END_ID = 1
 # Text per partition of a token file, and ids per shard.
 PARTITION_BYTES = 32_000_000
 SHARD_IDS = 1_000_000
-ROUNDS = 8
 RULES_PER_ROUND = 8_192
 # A pair must save more than the rule that it costs.
 LEAST_PAIRS = 24
@@ -48,51 +47,76 @@ class Grammar(NamedTuple):
     lengths: np.ndarray
 
 
+def _slots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The counter of each pair."""
+    pair = left.astype(np.int64) << 24 | right
+    return (pair * np.int64(0x9E3779B97F4A7C1) >> 30 & (SLOTS - 1)).astype(np.int32)
+
+
 def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, Grammar]:
-    """(symbols, symbols per document, grammar) of documents that end before positions ``ends``; no pair crosses an end."""
+    """(symbols, symbols per document, grammar) of documents that end before positions ``ends``; no pair crosses an end.
+
+    Pairs are counted once. Each round replaces frequent pairs and corrects
+    the counts around them, until no pair found is frequent any more.
+    """
     n_base = int(ids.max(initial=0)) + 1
-    symbols = ids.astype(np.int64)
+    symbols = ids.astype(np.int32)
     last = np.zeros(len(ids), dtype=bool)
     last[ends[ends > 0] - 1] = True
+    last[-1:] = True
     rules, lengths = [], np.ones(n_base, dtype=np.int64)
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
-            break
-        pair = symbols[:-1] << 24 | symbols[1:]
-        slot = pair * np.int64(0x9E3779B97F4A7C1) >> 30 & (SLOTS - 1)
-        slot[last[:-1]] = SLOTS
-        counts = np.bincount(slot, minlength=SLOTS + 1)[:-1]
+    # the pair from each place on; the extra counter, for places without a pair, stays at 0
+    slot = np.append(_slots(symbols[:-1], symbols[1:]), np.int32(SLOTS))[:len(ids)]
+    slot[last] = SLOTS
+    counts = np.bincount(slot, minlength=SLOTS + 1)
+    counts[SLOTS] = 0
+    is_frequent, number = np.zeros(SLOTS + 1, dtype=bool), np.zeros(SLOTS + 1, dtype=np.int32)
+    random = np.random.default_rng(len(ids))
+    while True:
         frequent = np.flatnonzero(counts >= LEAST_PAIRS)
         frequent = frequent[np.argsort(-counts[frequent], kind="stable")[:RULES_PER_ROUND]]
-        is_frequent = np.zeros(SLOTS + 1, dtype=bool)
         is_frequent[frequent] = True
         places = np.flatnonzero(is_frequent[slot])
-        pair, slot = pair[places], slot[places]
-        # pairs that share a slot: the one seen last there stands for it, the others wait for a later round
-        chosen = np.full(SLOTS, -1, dtype=np.int64)
-        chosen[slot] = pair
-        kept = chosen[slot] == pair
-        places, slot = places[kept], slot[kept]
+        is_frequent[frequent] = False
+        number[frequent] = np.arange(len(frequent))
+        own = number[slot[places]]
+        pair = symbols[places].astype(np.int64) << 24 | symbols[places + 1]
+        # pairs that share a counter: one occurrence picked at random stands for it, so most often the frequent pair
+        chosen = np.full(len(frequent), -1, dtype=np.int64)
+        first = int(random.integers(len(places) + 1))
+        chosen[own[first:]] = pair[first:]
+        chosen[own[:first]] = pair[:first]
+        kept = chosen[own] == pair
+        places, own = places[kept], own[kept]
         # of overlapping pairs, every other one
         run = np.flatnonzero(np.diff(places, prepend=-2) != 1)
         kept = (np.arange(len(places)) - np.repeat(run, np.diff(np.append(run, len(places))))) % 2 == 0
-        places, slot = places[kept], slot[kept]
-        used = np.bincount(slot, minlength=SLOTS) >= LEAST_PAIRS
-        kept = used[slot]
-        places, slot, used = places[kept], slot[kept], np.flatnonzero(used)
+        places, own = places[kept], own[kept]
+        used = np.bincount(own, minlength=len(frequent)) >= LEAST_PAIRS
+        kept = used[own]
+        places, own, used = places[kept], own[kept], np.flatnonzero(used)
         if not len(used):
             break
-        number = np.zeros(SLOTS, dtype=np.int64)
-        number[used] = np.arange(len(used)) + len(lengths)
+        symbol = np.zeros(len(frequent), dtype=np.int32)
+        symbol[used] = np.arange(len(used)) + len(lengths)
         rules.append(np.stack([chosen[used] >> 24, chosen[used] & 0xFFFFFF], axis=1))
         lengths = np.concatenate([lengths, lengths[rules[-1]].sum(axis=1)])
-        symbols[places] = number[slot]
+
+        changed = np.zeros(len(symbols) + 1, dtype=bool)
+        changed[places - 1] = changed[places] = changed[places + 1] = True
+        np.subtract.at(counts, slot[changed[:-1]], 1)
+        symbols[places] = symbol[own]
+        last[places] = last[places + 1]
         keep = np.ones(len(symbols), dtype=bool)
         keep[places + 1] = False
-        last[places] = last[places + 1]
-        symbols, last = symbols[keep], last[keep]
+        symbols, last, slot = symbols[keep], last[keep], slot[keep]
+        changed = np.flatnonzero(changed[:-1][keep])
+        slot[changed] = np.where(last[changed], SLOTS, _slots(symbols[changed], symbols[np.minimum(changed + 1, len(symbols) - 1)]))
+        np.add.at(counts, slot[changed], 1)
+        counts[SLOTS] = 0
     rules = np.concatenate(rules) if rules else np.empty((0, 2), dtype=np.int64)
-    return symbols, np.diff(np.concatenate([[0], np.flatnonzero(last) + 1])), Grammar(n_base, rules, lengths[n_base:])
+    return (symbols.astype(np.int64), np.diff(np.concatenate([[0], np.flatnonzero(last) + 1])),
+            Grammar(n_base, rules, lengths[n_base:]))
 
 
 def expand(symbols: np.ndarray, grammar: Grammar) -> np.ndarray:
@@ -191,3 +215,27 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
                                         "ids": [data[4 * a:4 * b] for a, b in zip(starts[part].tolist(), ends[part].tolist())]})
 
     return shards.mapInPandas(documents, "doc_id long, start long, ids binary")
+
+
+def read_documents(spark: SparkSession, path: str, doc_ids: Sequence[int]) -> DataFrame:
+    """(doc_id, ids) of a few documents of a token file: only their own symbols are expanded.
+
+    Ids that the file lacks give no row.
+    """
+    wanted = np.unique(np.asarray(doc_ids, dtype=np.int64))
+
+    def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                own = unpack([row.doc_ids])
+                at = np.flatnonzero(np.isin(own, wanted))
+                if not len(at):
+                    continue
+                grammar = Grammar(row.n_base, unpack([row.rules], SYMBOL_BYTES).reshape(-1, 2), unpack([row.rule_lengths], 4))
+                symbols, ends = unpack([row.symbols], SYMBOL_BYTES), np.cumsum(unpack([row.doc_symbols], 4))
+                starts = np.concatenate([[0], ends[:-1]])
+                yield pd.DataFrame({"doc_id": own[at], "ids": [expand(symbols[starts[i]:ends[i]], grammar).astype("<u4").tobytes()
+                                                               for i in at]})
+
+    shards = spark.read.schema(SHARD).parquet(path).where(F.col("first_id") <= int(wanted.max(initial=-2 ** 63)))
+    return shards.mapInPandas(documents, "doc_id long, ids binary")

@@ -22,8 +22,8 @@ from pyspark.sql import SparkSession
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 # Byte-level tokenizers leave the last white-space character of a run to the word that follows it.
 PIECE = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
-# A word of letters up to U+017F (without U+0130, which changes its length in lower case) and the mark behind it.
-LATIN_WORD = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]+)([.,]?)")
+# Letters up to U+017F (without U+0130, which changes its length in lower case).
+LATIN_LETTERS = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]+")
 # Pieces whose ids a worker keeps in each of two generations; pieces in use move on to the new one.
 MEMO_PIECES = 300_000
 
@@ -121,8 +121,6 @@ class PieceEncoder:
 
     def _plain(self, word: str) -> str:
         """What the model itself is given for a word of Latin letters, for which the steps before it are known."""
-        if self.kind == "words" and self.folds_case:
-            word = word.lower()
         if word.isascii():
             return word.replace(" ", BYTE_LETTERS[32])
         return word.encode().decode("latin-1").translate(BYTE_LETTERS)
@@ -130,16 +128,22 @@ class PieceEncoder:
     def _learn(self, pieces: list[str]) -> None:
         """Remember the ids of new pieces; a full stop or comma behind a word is cut off, as the tokenizer does."""
         memo, old, tails, packed, tokenize = self.memo, self.old, self.tails, self.packed, self.tokenizer.model.tokenize
+        folds = self.kind == "words" and self.folds_case
         rest = []
         for piece in pieces:
             if piece in old:
                 memo[piece] = old[piece]
-            elif found := LATIN_WORD.fullmatch(piece):
-                word, tail = found.groups()
-                ids = memo.get(word)
+                continue
+            tail = piece[-1:]
+            word, tail = (piece[:-1], tail) if tail == "." or tail == "," else (piece, "")
+            letters = word[1:] if word[:1] == " " else word
+            if letters.isalpha() and (letters.isascii() or LATIN_LETTERS.fullmatch(letters)):
+                if folds:
+                    word = word.lower()
+                ids = memo.get(word) or old.get(word)
                 if ids is None:
-                    ids = b"".join([packed[t.id] for t in tokenize(self._plain(word))])
-                memo[piece] = ids + tails[tail]
+                    ids = memo[word] = b"".join([packed[t.id] for t in tokenize(self._plain(word))])
+                memo[piece] = ids + tails[tail] if tail else ids
             else:
                 rest.append(piece)
         memo.update(zip(rest, self._encode_apart(rest)))

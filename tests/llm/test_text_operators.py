@@ -150,6 +150,8 @@ def test_tokens_equal_the_library(spark, docs, empty, scratch):
             assert (r.start, np.frombuffer(r.ids, "<u4").tolist()) == (start, [*want[r.doc_id], 1])
             start += len(r.ids) // 4
         assert len(rows) == len(want)
+        few = token_files.read_documents(spark, f"{scratch}/{name}-file", [0, 27, 30, 31]).collect()
+        assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in few} == {i: [*want[i], 1] for i in (0, 27, 30)}
     coded = bpe.encode_and_decode(docs, tokenizer_path("byte_bpe_50k.json")).collect()
     library = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
     assert ({r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in coded}
@@ -183,6 +185,12 @@ def test_copies_share_a_shard_unless_they_fill_too_much_of_it(spark):
         assert (len({placed[i].shard for i in range(3_000, 3_030)}) > 1) == spread
 
 
+def test_compression_goes_on_until_a_long_passage_is_one_symbol():
+    passage = np.random.default_rng(8).integers(0, 40_000, 1_000)
+    symbols, _, grammar = token_files.compress(np.tile(passage, 30), np.arange(1_000, 30_001, 1_000))
+    assert len(symbols) == 30 and grammar.lengths.max() == 1_000
+
+
 def test_shards_are_balanced(spark, empty):
     rows = [(i, "copy " * 30 if i % 3 == 0 else f"text {i} " * (i % 17), "en", f"s{i % 5}") for i in range(3_000)]
     placed = shards.assign_shards(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), 8).collect()
