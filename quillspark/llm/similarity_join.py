@@ -9,6 +9,9 @@ cut into fragments, and every document's n-gram set is cut with it.
    therefore cut once for their own size class and once for the next one.
    Documents that share an equal fragment meet in a group named after one of
    them.
+   In a large corpus, most of them merely share a common phrase. Sketches of
+   a few dozen bytes give a lower bound for the n-grams in which two sets
+   differ, so these leave the group before whole sets are sent.
 2. Overlaps. Within a group, fragment by fragment, a product of incidence
    matrices counts the n-grams that each pair shares there, and the partial
    counts are summed per pair. Large groups are cut into blocks, and every
@@ -41,6 +44,14 @@ BLOCK_BYTES = 40_000_000
 GROUP_GRAMS = 600_000
 # Documents in one block of a group: memory grows with the square of their number, however short they are.
 GROUP_MEMBERS = 2_000
+# The same for blocks of sketches, which are far smaller than the sets.
+SKETCHED_GRAMS = 2_400_000
+SKETCHED_MEMBERS = 4_000
+LEAST_SKETCH_BITS = 64
+# Bytes that are sent of a fragment's fingerprint and of a set's digest. Chance matches only add candidates.
+SENT_BYTES = 6
+# Comparisons that are sent to the texts; with more, the texts are sent to them.
+TASKS_TO_BROADCAST = 500_000
 # Rows of the overlap matrix that are judged at once.
 ROWS_AT_ONCE = 256
 # Columns of the incidence matrix that are counted at once.
@@ -79,6 +90,53 @@ def set_digests(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return (total[offsets[1:]] - total[offsets[:-1]]).view(np.int64)
 
 
+def sketches(grams: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """A bit field for each set, in which every n-gram flips the bit that it falls on.
+
+    N-grams that two sets share cancel out: the fields differ in no more bits than the sets in n-grams. A
+    field has one to two bits for each n-gram, a power of two; XOR of its halves is the field of half the length.
+    """
+    sizes = np.diff(offsets)
+    n_bits = 1 << np.ceil(np.log2(np.maximum(sizes, LEAST_SKETCH_BITS))).astype(np.int64)
+    starts = np.concatenate([[0], np.cumsum(n_bits)])
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    place = (mix(grams ^ np.uint64(0x2545F4914F6CDD1D)) & (n_bits[owner] - 1).astype(np.uint64)).astype(np.int64)
+    fields = np.packbits((np.bincount(starts[owner] + place, minlength=starts[-1]) & 1).astype(np.uint8)).tobytes()
+    return [fields[a:b] for a, b in zip(starts[:-1] // 8, starts[1:] // 8)]
+
+
+def plausible_groups(fields: list[bytes], sizes: np.ndarray, side: np.ndarray, threshold: tuple[int, int]) -> np.ndarray:
+    """For each set, the first one of those that it may be linked with, directly or not, as far as sketches tell.
+
+    ``side`` names the block of each set; with two blocks, only pairs between them count.
+    """
+    n, (t, one) = len(fields), threshold
+    n_bits = np.array([len(f) * 8 for f in fields])
+    near = np.zeros((n, n), dtype=bool)
+    for length in np.unique(n_bits):
+        own, longer = np.flatnonzero(n_bits == length), np.flatnonzero(n_bits == 2 * length)
+        bits = np.unpackbits(np.frombuffer(b"".join(fields[i] for i in own), dtype=np.uint8)).reshape(-1, length)
+        halves = np.unpackbits(np.frombuffer(b"".join(fields[i] for i in longer), dtype=np.uint8)).reshape(-1, 2, length)
+        signs = 1 - 2 * np.concatenate([bits, halves[:, 0] ^ halves[:, 1]]).astype(np.float32)
+        other = np.concatenate([own, longer])
+        for top in range(0, len(own), ROWS_AT_ONCE):
+            rows = own[top:top + ROWS_AT_ONCE]
+            differing = (length - np.rint(signs[top:top + len(rows)] @ signs.T).astype(np.int64)) // 2
+            similar = differing * (one + t) <= (one - t) * (sizes[rows, None] + sizes[None, other])
+            near[np.ix_(rows, other)] = similar
+            near[np.ix_(other, rows)] = similar.T
+    if side.min() != side.max():
+        near &= side[:, None] != side[None, :]
+    first = np.arange(n, dtype=np.int32)
+    while True:
+        lowest = np.concatenate([np.where(near[top:top + ROWS_AT_ONCE], first, n).min(axis=1) for top in range(0, n, ROWS_AT_ONCE)])
+        lowest = np.minimum(lowest, first).astype(np.int32)
+        lowest = lowest[lowest]
+        if (lowest == first).all():
+            return first
+        first = lowest
+
+
 class SizeClasses:
     """Size classes and the number of fragments that each needs.
 
@@ -173,9 +231,9 @@ def _links(grams: np.ndarray, offsets: np.ndarray, side: np.ndarray, threshold:
 
 
 def document_classes(docs: DataFrame, n: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, n_shingles, class_id, h1): documents with equal n-gram sets share the smallest doc_id as class_id.
+    """(doc_id, n_shingles, class_id, h1, sketch): documents with equal n-gram sets share the smallest doc_id as class_id.
 
-    Documents without words have class_id null. ``h1`` is the set's digest.
+    Documents without words have class_id null. ``h1`` is the set's digest; ``sketch`` is as in ``sketches``.
     """
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -184,13 +242,14 @@ def document_classes(docs: DataFrame, n: int = SHINGLE_WORDS) -> DataFrame:
                 other = np.concatenate([[np.uint64(0)], np.cumsum(mix(grams + np.uint64(1)))])
                 yield pd.DataFrame({"doc_id": ids[lo:lo + len(offsets) - 1], "n_shingles": np.diff(offsets),
                                     "h1": set_digests(grams, offsets),
-                                    "h2": (other[offsets[1:]] - other[offsets[:-1]]).view(np.int64)})
+                                    "h2": (other[offsets[1:]] - other[offsets[:-1]]).view(np.int64),
+                                    "sketch": sketches(grams, offsets)})
 
-    sets = saved(docs.select("doc_id", "text").mapInPandas(digest, "doc_id long, n_shingles long, h1 long, h2 long"))
+    sets = saved(docs.select("doc_id", "text").mapInPandas(digest, "doc_id long, n_shingles long, h1 long, h2 long, sketch binary"))
     keys = ["n_shingles", "h1", "h2"]
     # A left join, not a window: a class that holds a third of all rows is then only a skewed join.
     first = sets.where("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("class_id"))
-    return sets.join(first, keys, "left").select("doc_id", "n_shingles", "class_id", "h1")
+    return sets.join(first, keys, "left").select("doc_id", "n_shingles", "class_id", "h1", "sketch")
 
 
 def group_blocks(members: DataFrame, group_grams: int = GROUP_GRAMS, group_members: int = GROUP_MEMBERS) -> DataFrame:
@@ -200,6 +259,37 @@ def group_blocks(members: DataFrame, group_grams: int = GROUP_GRAMS, group_membe
                     .cast("int").alias("n_blocks")))
 
 
+def block_pairs(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``members`` once for every pair (i, j) of blocks that they take part in; ``own`` is a member's block."""
+    # Row i and column i of the triangle of block pairs need block i.
+    return (members.join(blocks.drop("grams"), "leader")
+            .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+            .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("other", "n_blocks"))
+
+
+def plausible_members(members: DataFrame, threshold: tuple[int, int] = THRESHOLD, block_bytes: int = BLOCK_BYTES,
+                      group_grams: int = SKETCHED_GRAMS, group_members: int = SKETCHED_MEMBERS) -> DataFrame:
+    """(leader, doc_id, n_shingles): groups of (leader, doc_id, n_shingles, sketch) cut down to sets that may be similar.
+
+    Sets that are similar and shared a group still do. A group is named after one of its documents,
+    so that one found several times is compared once.
+    """
+    def relate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, rows in groups(batches, "task"):
+            first = plausible_groups(rows["sketch"].tolist(), rows["n_shingles"].to_numpy(), rows["own"].to_numpy(), threshold)
+            ids = rows["doc_id"].to_numpy()
+            several = np.bincount(first, minlength=len(first))[first] > 1
+            yield pd.DataFrame({"leader": ids[first], "doc_id": ids, "n_shingles": rows["n_shingles"].to_numpy()})[several]
+
+    blocks = saved(group_blocks(members, group_grams, group_members))
+    # A field has up to two bits for each n-gram.
+    dealt_bytes = blocks.agg(F.sum(F.col("grams") * F.col("n_blocks") / 4)).first()[0] or 0
+    dealt = block_pairs(members, blocks).select(F.concat_ws("-", "leader", "i", "j").alias("task"), "doc_id", "n_shingles", "own", "sketch")
+    return (by_block(dealt, block_count(dealt_bytes, block_bytes // 4), "task", "doc_id")
+            .mapInPandas(relate, "leader long, doc_id long, n_shingles long").distinct())
+
+
 def similar_links(docs: DataFrame, classes: DataFrame, n: int = SHINGLE_WORDS,
                   threshold: tuple[int, int] = THRESHOLD, block_bytes: int = BLOCK_BYTES,
                   group_grams: int = GROUP_GRAMS, group_members: int = GROUP_MEMBERS) -> DataFrame:
@@ -226,13 +316,13 @@ def similar_links(docs: DataFrame, classes: DataFrame, n: int = SHINGLE_WORDS,
                 cuts = np.searchsorted(block[order], np.arange(n_blocks + 1))
                 used = np.flatnonzero(np.diff(cuts))
                 yield pd.DataFrame({"block": used, "first_id": np.full(len(used), ids[lo]),
-                                    "signatures": [pack(signature[order[cuts[b]:cuts[b + 1]]]) for b in used],
-                                    "digests": [pack(digest[owner[order[cuts[b]:cuts[b + 1]]]]) for b in used]})
+                                    "signatures": [pack(signature[order[cuts[b]:cuts[b + 1]]], SENT_BYTES) for b in used],
+                                    "digests": [pack(digest[owner[order[cuts[b]:cuts[b + 1]]]], SENT_BYTES) for b in used]})
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Sets with an equal fragment, each with the smallest digest among them."""
         for _, cells in groups(batches, "block"):
-            signature, digest = unpack(cells["signatures"].tolist(), 8, "<u8"), unpack(cells["digests"].tolist())
+            signature, digest = (unpack(cells[c].tolist(), SENT_BYTES) for c in ("signatures", "digests"))
             order = np.argsort(signature)
             signature, digest = signature[order], digest[order]
             first = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]]))
@@ -243,18 +333,15 @@ def similar_links(docs: DataFrame, classes: DataFrame, n: int = SHINGLE_WORDS,
 
     cells = docs.mapInPandas(fragments, "block int, first_id long, signatures binary, digests binary")
     met = by_block(cells, n_blocks, "block", "first_id").mapInPandas(meet, "leader long, h1 long").distinct()
-    first = classes.where("doc_id = class_id").select("h1", "doc_id", "n_shingles")
-    members = saved(met.join(first, "h1").drop("h1"))
+    sent = F.col("h1").bitwiseAND(F.lit((1 << 8 * SENT_BYTES) - 1)).alias("h1")
+    first = classes.where("doc_id = class_id").select(sent, "doc_id", "n_shingles", "sketch")
+    members = saved(plausible_members(saved(met.join(first, "h1").drop("h1")), threshold, block_bytes))
     blocks = group_blocks(members, group_grams, group_members)
     # Every document goes to as many tasks as its group has blocks.
     dealt_bytes = blocks.agg(F.sum(F.col("grams") * F.col("n_blocks") * 8)).first()[0] or 0
-    # Row i and column i of the triangle of block pairs need block i.
-    own = F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")).cast("int")
-    tasks = (members.join(blocks.drop("grams"), "leader").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-             .groupBy("doc_id").agg(F.collect_list(F.struct(
-                 F.col("leader"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                 F.col("own"))).alias("tasks")))
+    tasks = saved(block_pairs(members, blocks).groupBy("doc_id").agg(F.collect_list(F.struct("leader", "i", "j", "own")).alias("tasks")))
+    if (tasks.agg(F.sum(F.size("tasks"))).first()[0] or 0) <= TASKS_TO_BROADCAST:
+        tasks = F.broadcast(tasks)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

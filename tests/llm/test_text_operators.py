@@ -82,6 +82,22 @@ def test_near_duplicates_equal_brute_force(docs, empty, n, threshold, group_gram
     assert similarity_join.near_duplicates(empty).count() == 0
 
 
+def test_texts_that_only_share_a_phrase_are_not_compared(spark):
+    """One group of 60 texts (made up for the test) with the same opening; every third is a near copy of the one before it."""
+    numbers = random.Random(3)
+    written = []
+    for i in range(60):
+        own = [f"w{numbers.randrange(10_000)}" for _ in range(40 + 6 * i)]
+        written.append([*written[-1][:-1], "end"] if i % 3 == 2 else ["with", "kind", "regards", "from", "all", "of", "us", *own])
+    _, grams, offsets = next(similarity_join.shingle_sets([" ".join(w) for w in written]))
+    sizes = np.diff(offsets).tolist()
+    rows = [(1, i, size, field) for i, (size, field) in enumerate(zip(sizes, similarity_join.sketches(grams, offsets)))]
+    members = spark.createDataFrame(rows, "leader long, doc_id long, n_shingles long, sketch binary")
+    for group_members in (similarity_join.SKETCHED_MEMBERS, 25):
+        kept = similarity_join.plausible_members(members, group_members=group_members).collect()
+        assert sorted((r.leader, r.doc_id) for r in kept) == sorted((i, j) for i in range(1, 60, 3) for j in (i, i + 1))
+
+
 def test_many_short_notices_are_compared_in_small_blocks(spark):
     """Notices with the same opening words and another number: few n-grams, but many members in one group."""
     members = spark.range(5_000).select(F.lit(1).alias("leader"), F.col("id").alias("doc_id"), F.lit(5).alias("n_shingles"))
