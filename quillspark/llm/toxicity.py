@@ -6,10 +6,9 @@ multiplied by how unevenly the labels share it, so that a rare insult is not
 drowned by the subject of a text, but every term counts.
 
 The examples' vectors form an inverted index. Rare terms are summed from their
-postings. Frequent terms lie in dense blocks of examples; with each term's
-largest weight per block, whole blocks are skipped once they cannot hold a
-nearer example, so the nearest ones found are exact. They vote with their
-similarity, and are returned as evidence.
+postings; frequent terms lie in a dense matrix, which is multiplied with many
+texts at once. Every example is compared, so the nearest ones found are exact.
+They vote with their similarity, and are returned as evidence.
 """
 
 from __future__ import annotations
@@ -29,13 +28,12 @@ from .similarity_join import set_digests, shingle_sets
 # Labelled texts used per class at most, on average: the sample is drawn by a hash of the id.
 EXAMPLES_PER_CLASS = 4_000
 NEIGHBOURS = 15
-BLOCK_DOCS = 64
-# The most frequent terms, whose weights lie in dense blocks.
+# The most frequent terms, whose weights lie in a dense matrix.
 DENSE_TERMS = 4_096
-# Blocks that are compared with every text before any is skipped.
-FIRST_BLOCKS = 2
-# Sums and postings that are held at once when texts are compared.
-SUMS_AT_ONCE = 4_000_000
+# Texts that are multiplied with the matrix at once.
+BLOCK_DOCS = 512
+# Postings of rare terms that are summed at once: few enough to stay in the processor's cache.
+POSTINGS_AT_ONCE = 60_000
 PREFIXES = (4, 5, 6)
 # Added to the label part of every term's weight, so that terms that both classes share alike count too.
 LEAST_LIFT = 0.1
@@ -164,7 +162,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES_P
     value *= weights[term]
     value /= np.sqrt(np.bincount(doc, value ** 2, len(toxic)))[doc]
 
-    # Examples with the same frequent terms, such as those of one language, lie together: blocks then differ.
+    # Examples go by their most frequent terms; that order settles ties between equally near ones.
     starts = np.searchsorted(doc, np.arange(len(toxic) + 1))
     place = np.array(sorted(range(len(toxic)), key=lambda i: np.sort(term[starts[i]:starts[i + 1]])[:64].tolist()), dtype=np.int64)
     moved = np.empty(len(toxic), dtype=np.min_scalar_type(max(len(toxic), 1)))
@@ -176,13 +174,38 @@ def fit_examples(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES_P
                     (silent_votes[1] + base_rate) / (sum(silent_votes) + 1))
 
 
+def _lookup(terms: np.ndarray) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """A function from fingerprints to (which of them are in the sorted ``terms``, their places there).
+
+    Fingerprints are spread evenly, so their first bits lead to within a few places.
+    """
+    bits = len(terms).bit_length() + 1
+    shift = np.uint64(64 - bits)
+    starts = np.append(np.searchsorted(terms, np.arange(1 << bits, dtype=np.uint64) << shift), len(terms)).astype(np.int32)
+
+    def find(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        first = (wanted >> shift).astype(np.int64)
+        at, end = starts[first], starts[first + 1]
+        place = np.full(len(wanted), -1, dtype=np.int32)
+        open_ = np.flatnonzero(at < end)
+        at, end = at[open_], end[open_]
+        while len(open_):
+            hit = terms[at] == wanted[open_]
+            place[open_[hit]] = at[hit]
+            more = ~hit & (at + 1 < end)
+            open_, at, end = open_[more], at[more] + 1, end[more]
+        known = np.flatnonzero(place >= 0)
+        return known, place[known]
+
+    return find
+
+
 def _vectors(texts: list[str | None], examples: Examples) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
     """Unit vectors over the examples' terms: (first, last + 1, text number, term number, weight) per chunk."""
-    terms = examples.terms
+    lookup = _lookup(examples.terms)
     for lo, hi, doc, term in _terms(texts):
-        at = np.minimum(np.searchsorted(terms, term), max(len(terms) - 1, 0))
-        known = terms[at] == term if len(terms) else np.zeros(len(term), dtype=bool)
-        doc, number, count = _distinct_numbers(doc[known], examples.numbers[at[known]] if len(terms) else at[known])
+        known, at = lookup(term)
+        doc, number, count = _distinct_numbers(doc[known], examples.numbers[at])
         weight = (1 + np.log(count)) * examples.weights[number] if len(number) else np.empty(0)
         norm = np.sqrt(np.bincount(doc, weight ** 2, hi - lo))
         yield lo, hi, doc, number, (weight / norm[doc]).astype(np.float32)
@@ -194,61 +217,58 @@ class Index:
     def __init__(self, examples: Examples):
         self.examples = examples
         self.n_dense = min(DENSE_TERMS, len(examples.terms))
-        self.n_blocks = len(examples.doc_ids) // BLOCK_DOCS + 1
         last = examples.offsets[self.n_dense]
-        doc = examples.docs[:last].astype(np.int64)
-        self.dense = np.zeros((self.n_blocks, self.n_dense, BLOCK_DOCS), dtype=np.float32)
-        self.dense[doc // BLOCK_DOCS, np.repeat(np.arange(self.n_dense), np.diff(examples.offsets[:self.n_dense + 1])),
-                   doc % BLOCK_DOCS] = examples.values[:last]
-        self.block_max = np.ascontiguousarray(self.dense.max(axis=2).T)
+        self.dense = np.zeros((self.n_dense, len(examples.doc_ids)), dtype=np.float32)
+        self.dense[np.repeat(np.arange(self.n_dense), np.diff(examples.offsets[:self.n_dense + 1])), examples.docs[:last]] = examples.values[:last]
 
     def nearest(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, k: int = NEIGHBOURS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(text number, its k examples with the largest cosine, their cosines) for each text that has terms.
 
         Cosines are rounded to five decimals; ties go to the smaller example.
         """
-        offsets = self.examples.offsets
-        length = np.where(term < self.n_dense, 0, offsets[term + 1] - offsets[term])
         new = np.diff(text, prepend=-1) != 0
-        first, names = np.flatnonzero(new), text[new]
-        group = np.cumsum(np.add.reduceat(length, first) + self.n_blocks * BLOCK_DOCS) // SUMS_AT_ONCE if len(first) else first
-        cuts = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(first))
-        first = np.append(first, len(text))
+        first, names = np.append(np.flatnonzero(new), len(text)), text[new]
         own = np.cumsum(new) - 1
-        for a, b in zip(cuts[:-1], cuts[1:]):
+        for a in range(0, len(names), BLOCK_DOCS):
+            b = min(a + BLOCK_DOCS, len(names))
             part = slice(first[a], first[b])
-            best, cosines = self._compare(own[part] - a, term[part], weight[part], length[part], b - a, k)
+            found, best, cosines = self._compare(own[part] - a, term[part], weight[part], b - a, k)
+            ends = np.searchsorted(found, np.arange(b - a + 1))
             for i in range(b - a):
-                found = cosines[i] > 0
-                yield int(names[a + i]), best[i][found], cosines[i][found]
-
-    def _compare(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, length: np.ndarray, n: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        n_docs = self.n_blocks * BLOCK_DOCS
-        at = np.arange(length.sum()) + np.repeat(self.examples.offsets[term] - np.cumsum(length) + length, length)
-        sums = np.bincount(np.repeat(text * n_docs, length) + self.examples.docs[at], self.examples.values[at] * np.repeat(weight, length),
-                           n * n_docs).astype(np.float32).reshape(n, self.n_blocks, BLOCK_DOCS)
+                nearest = slice(ends[i], min(ends[i] + k, ends[i + 1]))
+                yield int(names[a + i]), best[nearest], cosines[nearest]
+
+    def _compare(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, n: int, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(text, example, cosine) for the k nearest examples of each text, and any that may tie with them, nearest first."""
+        examples, n_docs = self.examples, len(self.examples.doc_ids)
         frequent = term < self.n_dense
         query = np.zeros((n, self.n_dense), dtype=np.float32)
         query[text[frequent], term[frequent]] = weight[frequent]
-        bound = query @ self.block_max + sums.max(axis=2)
-
-        def add(wanted: np.ndarray) -> None:
-            for block in np.flatnonzero(wanted.any(axis=0)):
-                some = np.flatnonzero(wanted[:, block])
-                sums[some, block] += query[some] @ self.dense[block]
-
-        done = np.zeros(bound.shape, dtype=bool)
-        np.put_along_axis(done, np.argsort(-bound, axis=1)[:, :FIRST_BLOCKS], True, axis=1)
-        add(done)
-        k = min(k, n_docs)
-        least = np.partition(np.where(done[:, :, None], sums, 0).reshape(n, -1), n_docs - k, axis=1)[:, n_docs - k]
-        rest = ~done & (bound >= least[:, None] - 1e-5)
-        add(rest)
-        sums[~(done | rest)] = 0
-        # one whole number for cosine and place, so that ties are settled
-        key = np.rint(sums.reshape(n, -1) * 1e5).astype(np.int64) * n_docs + np.arange(n_docs - 1, -1, -1)
-        top = -np.sort(-np.partition(key, n_docs - k, axis=1)[:, n_docs - k:], axis=1)
-        return n_docs - 1 - top % n_docs, top // n_docs / 1e5
+        sums = query @ self.dense
+
+        text, term, weight = text[~frequent], term[~frequent], weight[~frequent]
+        length = examples.offsets[term + 1] - examples.offsets[term]
+        ends = np.searchsorted(text, np.arange(n + 1))
+        group = np.append(0, np.cumsum(length))[ends[:-1]] // POSTINGS_AT_ONCE
+        cuts = np.append(np.flatnonzero(np.diff(group, prepend=-1)), n)
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            part = slice(ends[a], ends[b])
+            count = length[part]
+            at = np.arange(count.sum()) + np.repeat(examples.offsets[term[part]] - np.cumsum(count) + count, count)
+            cell = np.repeat((text[part] - a) * n_docs, count) + examples.docs[at]
+            sums[a:b] += np.bincount(cell, examples.values[at] * np.repeat(weight[part], count), (b - a) * n_docs).reshape(b - a, n_docs)
+        # Cosines are rounded to five decimals, so that ties are settled; 0 is not near.
+        text, best = np.nonzero(sums >= np.maximum(_kth_largest(sums, k) - 1e-5, 5e-6)[:, None])
+        cosine = np.rint(sums[text, best] * 1e5).astype(np.int64)
+        order = np.lexsort((best, -cosine, text))
+        order = order[cosine[order] > 0]
+        return text[order], best[order], cosine[order] / 1e5
+
+
+def _kth_largest(rows: np.ndarray, k: int) -> np.ndarray:
+    """The k-th largest value of each row, 0 in shorter rows."""
+    at = rows.shape[1] - k
+    return np.partition(rows, at, axis=1)[:, at] if at >= 0 else np.zeros(len(rows), dtype=rows.dtype)
 
 
 def toxicity(examples: Examples, k: int = NEIGHBOURS) -> Callable[[Column | str], Column]:
