@@ -139,3 +139,9 @@ def test_principal_components_match_numpy(spark, small_dir):
     want = {r.passage_id: (r.v.toArray() - mean) @ comps for r in all_rows}
     for r in got:
         np.testing.assert_allclose(r.pcs, want[r.passage_id], rtol=1e-6, atol=1e-8)
+
+
+def test_wide_vectors_are_fitted_in_fewer_partitions(spark):
+    """Every partition adds a gradient over all terms."""
+    rows = spark.range(1_000, numPartitions=20)
+    assert [models.fit_partitioned(rows, 1_000, n).rdd.getNumPartitions() for n in (0, 10_000, 25_000, 150_000)] == [4, 4, 2, 1]
