@@ -75,6 +75,7 @@ def test_nothing_to_tell_apart(spark, monkeypatch):
     assert {r.coefficient for r in ridge.ridge_coefficients(table.where("label = 5")).collect()} == {0.0}
     assert ridge.ridge_coefficients(table.where("label is null")).count() == 0
     assert ridge.ridge_coefficients(table.where("text is null")).count() == 0
-    monkeypatch.setattr(ridge, "MAX_PASSAGES", 3)
-    with pytest.raises(ValueError, match="up to 3 labelled passages"):
-        ridge.ridge_coefficients(table)
+    # Passages of several tasks are fitted as those of one.
+    monkeypatch.setattr(ridge, "ROWS_PER_TASK", 3)
+    got = {(r.label, r.term): r.coefficient for r in ridge.ridge_coefficients(table).collect()}
+    assert_at_minimum(got, minimum(ROWS, 1.0))
