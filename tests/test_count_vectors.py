@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import CountVectorizerModel
+
+from quillspark.operators import features
 from quillspark.plans import corpus_queries
 
 
@@ -14,3 +17,16 @@ def test_larger_tables_are_counted_in_more_tasks(spark, scratch, monkeypatch):
     found = corpus_queries.term_count_vectors(spark, scratch)
     assert found.rdd.getNumPartitions() > 20
     assert found.where("term = 'whale' and count = 2").count() == 400
+
+
+def test_vocabulary_is_sent_whole(spark, monkeypatch):
+    """Any term is counted, and none takes a call of its own."""
+    def one_by_one(*_):
+        raise AssertionError("a call for each term")
+
+    monkeypatch.setattr(CountVectorizerModel, "_new_java_array", one_by_one)
+    terms = ["whale", "\n", 'a"b\\', "é", "\U0001f40b"]
+    table = spark.createDataFrame([([*terms, "whale", "unknown"],)], "tokens array<string>")
+    vectorizer = features.count_vectorizer(terms)
+    assert vectorizer.vocabulary == terms
+    assert vectorizer.transform(table).first()["counts"].toArray().tolist() == [2, 1, 1, 1, 1]
